@@ -179,3 +179,21 @@ def null_profile_by_group(df: DataFrame, group: str) -> DataFrame:
             .select(F.col("_g").alias(group), "column_name", "num_rows",
                     F.col("num_missing").cast("long"),
                     (F.col("num_missing") / F.col("num_rows")).alias("pct_missing")))
+
+
+
+def summarize(df: DataFrame, exact: bool = True) -> DataFrame:
+    """Per column: type, non-missing count, table shape and, if numeric, describe statistics."""
+    counts = _per_column(df, {f.name: F.count_if(is_present(f.name, f.dataType))
+                              for f in df.schema.fields}, "non_null")
+    types = df.sparkSession.createDataFrame(
+        [(f.name, f.dataType.simpleString()) for f in df.schema.fields],
+        "column_name string, data_type string")
+    num = describe(df, numeric_columns(df), exact=exact).drop("count")
+    return (counts.join(F.broadcast(types), "column_name")
+            .join(num, "column_name", "left")
+            .select("position", "column_name", "data_type",
+                    F.col("non_null").cast("long"), F.col("_n").cast("long").alias("row_count"),
+                    F.lit(len(df.columns)).cast("int").alias("column_count"),
+                    "mean", "std", "min", "q1", "median", "q3", "max")
+            .orderBy("position").drop("position"))

@@ -41,6 +41,18 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     return long.where(F.col(value_col).isNotNull())
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL, keeping the keys once."""
+    if not keys:
+        raise ValueError("quantiles need at least one group key")
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    cond = None
+    for k in keys:
+        c = quoted(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def _prob_name(p: float) -> str:
     return "q" + repr(p).replace(".", "_")
 
@@ -87,11 +99,11 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
     bounds = broadcast_if_small(bounds)
 
     idx = range(len(probs))
-    checked = (base.join(bounds.select(*keys, "_lo", "_hi"), keys)
+    checked = (_join_on_keys(base, bounds.select(*keys, "_lo", "_hi"), keys)
                .groupBy(*keys)
                .agg(F.array(*[F.count_if(F.col("_v") < F.col("_lo")[i]) for i in idx]).alias("_below"),
                     F.array(*[F.count_if(F.col("_v") <= F.col("_hi")[i]) for i in idx]).alias("_upto")))
-    eff = bounds.join(checked, keys)
+    eff = _join_on_keys(bounds, checked, keys)
     ok = [(F.col("_below")[i] <= F.col("_kf")[i]) & (F.col("_kc")[i] <= F.col("_upto")[i] - 1)
           for i in idx]
     eff = eff.select(
@@ -102,7 +114,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
     )
     eff = broadcast_if_small(eff)
 
-    band = (base.join(eff, keys)
+    band = (_join_on_keys(base, eff, keys)
             .select(*keys, "_v", "_pos", "_kf", "_kc", "_eb",
                     F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)),
                                        lambda i: (F.col("_v") >= F.col("_elo")[i])
@@ -130,7 +142,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
         .otherwise(F.col("_vf") + (F.col("_p") - F.col("_f")) * (F.col("_vc") - F.col("_vf"))))
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in idx])
-    return eff.select(*keys, F.col("_n").alias("n")).join(wide, keys)
+    return _join_on_keys(eff.select(*keys, F.col("_n").alias("n")), wide, keys)
 
 
 def approx_quantiles(long: DataFrame, keys: Sequence[str], value: str,
