@@ -9,11 +9,17 @@ beta and gamma functions use the continued fractions of Abramowitz and Stegun
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks receive this module's functions by value, so executors need no
+# installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 100_000

@@ -15,6 +15,7 @@ from parcelframe.operators.cluster import fit_kmeans, kmeans_cost_sweep
 from parcelframe.operators.profile import numeric_columns
 from parcelframe.operators.scale import RobustScaler
 from parcelframe.plans.extract import source_key
+from parcelframe.plans.prepare import WRANGLE_MODEL_READY_SQL as _MR_SQL
 from parcelframe.plans.prepare import model_ready
 from parcelframe.session import job_path
 from parcelframe.sources import versioned
@@ -291,3 +292,81 @@ def split_balance(spark: SparkSession, source_dir: str) -> DataFrame:
         "split", "num_rows", "num_parcels",
         (F.col("num_rows") / F.lit(float(total) if total else None)).alias("share"),
         "mean_logerror", "std_logerror", "min_logerror", "max_logerror")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), over the model-ready rows stated in SQL.
+
+
+def _with_mr(body: str) -> str:
+    return f"WITH mr AS ({_MR_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train')\n{body}"
+
+
+BASELINE_PREDICTION_SQL = _with_mr(
+    "SELECT parcelid, split, logerror, (SELECT avg(logerror) FROM tr) AS prediction FROM mr")
+
+RMSE_BY_SPLIT_SQL = _with_mr(
+    "SELECT split, count(*) AS num_rows, "
+    "sqrt(avg(power(logerror - (SELECT avg(logerror) FROM tr), 2))) AS rmse FROM mr GROUP BY split")
+
+ROBUST_SCALE_SQL = _with_mr(
+    "SELECT parcelid, split, " + ", ".join(
+        f"({c}::DOUBLE - (SELECT quantile_cont({c}, 0.5) FROM tr)) / "
+        f"(SELECT CASE WHEN quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) = 0 THEN 1 "
+        f"ELSE quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) END FROM tr) AS {c}"
+        for c in config.SCALE_COLUMNS) + " FROM mr")
+
+ONE_HOT_HEATING_SQL = _with_mr(
+    "SELECT parcelid, split, heatingorsystemdesc, "
+    "CASE WHEN heatingorsystemdesc = 'Central' THEN 1 ELSE 0 END AS heating_central, "
+    "CASE WHEN heatingorsystemdesc = 'Floor/Wall' THEN 1 ELSE 0 END AS heating_floor_wall FROM mr")
+
+SPLIT_BALANCE_SQL = _with_mr(
+    "SELECT split, count(*) AS num_rows, count(DISTINCT parcelid) AS num_parcels, "
+    "count(*) / (SELECT count(*) FROM mr) AS share, avg(logerror) AS mean_logerror, "
+    "stddev_samp(logerror) AS std_logerror, min(logerror) AS min_logerror, "
+    "max(logerror) AS max_logerror FROM mr GROUP BY split")
+
+_CHOSEN = config.MODEL_FEATURE_SETS[config.CHOSEN_MODEL]
+_COEF_SQL = f"""
+co AS (SELECT count(*) AS n, avg({_CHOSEN[0]}) AS m1, avg({_CHOSEN[1]}) AS m2, avg(logerror) AS my,
+              covar_pop({_CHOSEN[0]}, {_CHOSEN[0]}) AS s11, covar_pop({_CHOSEN[1]}, {_CHOSEN[1]}) AS s22,
+              covar_pop({_CHOSEN[0]}, {_CHOSEN[1]}) AS s12, covar_pop({_CHOSEN[0]}, logerror) AS s1y,
+              covar_pop({_CHOSEN[1]}, logerror) AS s2y FROM tr),
+b AS (SELECT n, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+             (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2, m1, m2, my FROM co),
+coef AS (SELECT n, my - b1 * m1 - b2 * m2 AS b0, b1, b2 FROM b)
+"""
+
+FIT_LINEAR_MODEL_SQL = (
+    f"WITH mr AS ({_MR_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train'), {_COEF_SQL}"
+    f"SELECT 'intercept' AS term, b0 AS coefficient, n AS num_rows FROM coef "
+    f"UNION ALL SELECT '{_CHOSEN[0]}', b1, n FROM coef UNION ALL SELECT '{_CHOSEN[1]}', b2, n FROM coef")
+
+SCORE_CHOSEN_MODEL_SQL = (
+    f"WITH mr AS ({_MR_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train'), {_COEF_SQL}"
+    f"SELECT parcelid, split, logerror, b0 + b1 * {_CHOSEN[0]} + b2 * {_CHOSEN[1]} AS prediction, "
+    f"logerror - (b0 + b1 * {_CHOSEN[0]} + b2 * {_CHOSEN[1]}) AS residual FROM mr CROSS JOIN coef")
+
+
+def _profile_sql() -> str:
+    feats = config.PROFILE_FEATURES
+    hues = config.PROFILE_HUES
+    ranges = ", ".join(f"min({f}::DOUBLE) AS lo_{f}, max({f}::DOUBLE) AS hi_{f}" for f in feats)
+    binned = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CASE WHEN r.hi_{f} = r.lo_{f} THEN 0 ELSE "
+        f"least(floor(({f}::DOUBLE - r.lo_{f}) / (r.hi_{f} - r.lo_{f}) * 10), 9) END::INTEGER AS bin, "
+        f"r.lo_{f} AS lo, CASE WHEN r.hi_{f} = r.lo_{f} THEN 0 ELSE (r.hi_{f} - r.lo_{f}) / 10 END AS w, "
+        + ", ".join(f"{h}::VARCHAR AS h_{h}" for h in hues) + ", logerror FROM tr CROSS JOIN r"
+        for f in feats)
+    unpivoted = " UNION ALL ".join(
+        f"SELECT feature, bin, lo, w, '{h}' AS hue, h_{h} AS hue_value, logerror FROM b" for h in hues)
+    return (f"WITH mr AS ({_MR_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train'), "
+            f"r AS (SELECT {ranges} FROM tr), b AS ({binned}), u AS ({unpivoted})\n"
+            "SELECT feature, bin, lo + bin * w AS bin_low, "
+            "CASE WHEN w = 0 THEN lo ELSE lo + (bin + 1) * w END AS bin_high, hue, hue_value, "
+            "count(*) AS num_rows, avg(logerror) AS mean_logerror, stddev_samp(logerror) AS std_logerror "
+            "FROM u GROUP BY feature, bin, lo, w, hue, hue_value")
+
+
+TARGET_PROFILE_SQL = _profile_sql()

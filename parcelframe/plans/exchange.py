@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe import schemas
 from parcelframe.plans.extract import build_extract, cached_extract, listed, source_key
+from parcelframe.plans.extract_sql import EXTRACT_LISTED_SQL
 from parcelframe.session import job_path
 from parcelframe.sources import csv, jdbc, versioned
 
@@ -47,3 +48,8 @@ def jdbc_parcel_extract(spark: SparkSession, url: str,
     root = output_root or job_path(spark, "extract-jdbc")
     path = versioned.write_version(extract, root)
     return listed(spark.read.schema(schemas.EXTRACT).parquet(path))
+
+
+# Both CSV jobs return the listed columns of the extract, unchanged by the round trip.
+EXPORT_EXTRACT_CSV_SQL = EXTRACT_LISTED_SQL
+LOAD_EXTRACT_CSV_SQL = EXTRACT_LISTED_SQL

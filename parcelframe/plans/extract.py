@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelframe import config, schemas
 from parcelframe.operators import joins, profile
 from parcelframe.operators.small import broadcast_if_small
+from parcelframe.plans.extract_sql import EXTRACT_LISTED_SQL
 from parcelframe.session import job_path
 from parcelframe.sources import versioned
 from parcelframe.sources.tables import Sources, read_source, read_sources
@@ -231,3 +232,7 @@ ATTACH_CITY_MODE_SUFFIXED_SQL = f"""
 SELECT p.id, p.regionidzip, p.regionidcity AS regionidcity_x, m.most_regionid AS regionidcity_y
 FROM parcels p LEFT JOIN ({CITY_MODE_PER_ZIP_SQL}) m ON p.regionidzip = m.zips
 """
+
+# The extract jobs return the listed columns of the extract.
+ACQUIRE_PARCEL_EXTRACT_SQL = EXTRACT_LISTED_SQL
+CACHED_PARCEL_EXTRACT_SQL = EXTRACT_LISTED_SQL

@@ -13,10 +13,12 @@ losing or repeating rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ from parcelframe.plans.extract import build_extract
 from parcelframe.sources.tables import Sources
 from parcelframe.streaming import changelog
 
+# Tasks receive this module's functions by value, so executors need no
+# installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROW_SCHEMA = schemas.PREDICTIONS
 STATE_SCHEMA = T.StructType([
     T.StructField("latest", T.DateType(), True),
