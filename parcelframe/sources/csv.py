@@ -48,7 +48,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
 
     The header must name the schema's columns in order.  ``rejected`` holds
     the raw text of each bad row in ``_corrupt_record`` next to whatever of
-    its fields did parse.
+    its fields did parse.  Spark parses the file again for every query of
+    ``rejected``; write it with ``quarantine`` rather than counting it directly.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.format("csv").options(**_COMMON)
