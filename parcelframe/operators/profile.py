@@ -94,17 +94,15 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None,
     """
     cols = numeric_columns(df) if columns is None else list(columns)
     long = to_long(df, cols)
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+    moments = {"mean": F.avg("value"), "std": F.stddev_samp("value"), "min": F.min("value"),
+               "max": F.max("value")}
     fn = exact_quantiles if exact else approx_quantiles
-    quarts = fn(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+    stats = fn(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+               extra=moments)
     index = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
                                             "column_name string, _pos int")
-    return (F.broadcast(index).join(moments, "column_name", "left")
-            .join(quarts, "column_name", "left")
-            .select("_pos", "column_name", F.coalesce(F.col("count"), F.lit(0)).alias("count"),
+    return (F.broadcast(index).join(stats, "column_name", "left")
+            .select("_pos", "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
                     "mean", "std", "min", "q1", "median", "q3", "max")
             .orderBy("_pos").drop("_pos"))
 

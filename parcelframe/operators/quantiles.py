@@ -16,13 +16,13 @@ full range instead, which is small by the same token.  The result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.columns import is_present, quoted
-from parcelframe.operators.small import broadcast_if_small
+from parcelframe.operators.small import broadcast_if_small, collect_if_small
 
 DEFAULT_ACCURACY = 10_000
 
@@ -41,8 +41,9 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     return long.where(F.col(value_col).isNotNull())
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL, keeping the keys once."""
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
+                  how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, keeping the keys once."""
     if not keys:
         raise ValueError("quantiles need at least one group key")
     renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
@@ -50,29 +51,83 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     for k in keys:
         c = quoted(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def _prob_name(p: float) -> str:
     return "q" + repr(p).replace(".", "_")
 
 
+# Groups of at most this many values are answered by Spark's exact
+# ``percentile``, whose buffer then holds at most this many distinct values.
+DIRECT_MAX_VALUES = 1_000_000
+
+
 def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY,
+                    extra: Mapping[str, Column] | None = None,
+                    direct_max: int = DIRECT_MAX_VALUES) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     ``long`` must hold present (non-NULL, non-NaN) doubles only, as ``to_long``
     gives.  Returns one row per group with at least one value: the keys,
-    ``n`` and one column per probability (named by ``names``).
+    ``n``, one column per probability (named by ``names``) and the ``extra``
+    aggregates (over ``value``), which ride along in the counting pass.
+
+    Groups of at most ``direct_max`` values use Spark's exact ``percentile``.
+    Larger groups never meet one task whole: approximate quantiles at
+    p -+ 3/accuracy bracket each target rank (their rank error is at most
+    n/accuracy), one pass counts the values below each bracket and collects
+    the distinct values inside it, and ranks follow from a running count over
+    that band only.  A bracket that misses raises an error rather than
+    returning an inexact value.
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    names = list(names) if names is not None else [_prob_name(p) for p in probs]
+    names = list(names) if names is not None else [_prob_name(float(p)) for p in probs]
+    order = sorted(range(len(probs)), key=lambda i: float(probs[i]))
+    probs = [float(probs[i]) for i in order]
+    names = [names[i] for i in order]
+    extra = dict(extra or {})
+    out_cols = [names[order.index(i)] for i in range(len(order))]
+    base = long.select(*[quoted(k) for k in keys], F.col(value).alias("_v"), F.col(value))
+
+    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    *[c.alias(n) for n, c in extra.items()])
+    rows = collect_if_small(stats)
+    if rows is not None:
+        stats = F.broadcast(long.sparkSession.createDataFrame(rows, stats.schema))
+        large_groups = any(r["n"] > direct_max for r in rows)
+        small_groups = not large_groups or any(r["n"] <= direct_max for r in rows)
+    else:
+        large_groups = small_groups = True
+
+    parts = []
+    if small_groups:
+        direct = base
+        if large_groups:
+            direct = _join_on_keys(base, stats.where(F.col("n") <= direct_max).select(*keys), keys,
+                                   how="left_semi")
+        d = direct.groupBy(*keys).agg(F.percentile("_v", probs).alias("_e"))
+        parts.append(d.select(*keys, *[F.col("_e")[i].alias(names[i]) for i in range(len(probs))]))
+    if large_groups:
+        big = base
+        if small_groups:
+            big = _join_on_keys(base, stats.where(F.col("n") > direct_max).select(*keys), keys,
+                                how="left_semi")
+        parts.append(_banded_quantiles(big, keys, probs, names, accuracy))
+    answers = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _join_on_keys(stats, answers, keys).select(*keys, "n", *out_cols, *extra)
+
+
+def _banded_quantiles(base: DataFrame, keys: list[str], probs: list[float], names: list[str],
+                      accuracy: int) -> DataFrame:
+    """Exact quantiles of large groups from an approximate bracket and a narrow band.
+
+    ``probs`` must be ascending, so the brackets ascend too.
+    """
     eps = 3.0 / accuracy
-    v = F.col(value)
-    base = long.select(*[quoted(k) for k in keys], v.alias("_v"))
-
+    idx = range(len(probs))
     inner = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)}
                    - {0.0, 1.0})
     aggs = [F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
@@ -80,81 +135,87 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
         aggs.append(F.percentile_approx("_v", inner, accuracy).alias("_approx"))
     stats = base.groupBy(*keys).agg(*aggs)
 
-    def bound(p: float) -> F.Column:
+    small = F.col("_n") < F.lit(2 * accuracy)
+
+    def bound(p: float, whole: str) -> Column:
         if p <= 0.0:
             return F.col("_min")
         if p >= 1.0:
             return F.col("_max")
-        return F.col("_approx")[inner.index(p)]
+        return F.when(small, F.col(whole)).otherwise(F.col("_approx")[inner.index(p)])
 
     pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
-    bounds = stats.select(
-        *keys, "_n", "_min", "_max",
+    bounds = broadcast_if_small(stats.select(
+        *keys, "_n",
         F.array(*pos).alias("_pos"),
         F.array(*[F.floor(x) for x in pos]).alias("_kf"),
         F.array(*[F.ceil(x) for x in pos]).alias("_kc"),
-        F.array(*[bound(min(max(p - eps, 0.0), 1.0)) for p in probs]).alias("_lo"),
-        F.array(*[bound(min(max(p + eps, 0.0), 1.0)) for p in probs]).alias("_hi"),
-    )
-    bounds = broadcast_if_small(bounds)
-
-    idx = range(len(probs))
-    checked = (_join_on_keys(base, bounds.select(*keys, "_lo", "_hi"), keys)
-               .groupBy(*keys)
-               .agg(F.array(*[F.count_if(F.col("_v") < F.col("_lo")[i]) for i in idx]).alias("_below"),
-                    F.array(*[F.count_if(F.col("_v") <= F.col("_hi")[i]) for i in idx]).alias("_upto")))
-    eff = _join_on_keys(bounds, checked, keys)
-    ok = [(F.col("_below")[i] <= F.col("_kf")[i]) & (F.col("_kc")[i] <= F.col("_upto")[i] - 1)
-          for i in idx]
-    eff = eff.select(
-        *keys, "_n", "_pos", "_kf", "_kc",
-        F.array(*[F.when(ok[i], F.col("_lo")[i]).otherwise(F.col("_min")) for i in idx]).alias("_elo"),
-        F.array(*[F.when(ok[i], F.col("_hi")[i]).otherwise(F.col("_max")) for i in idx]).alias("_ehi"),
-        F.array(*[F.when(ok[i], F.col("_below")[i]).otherwise(F.lit(0)) for i in idx]).alias("_eb"),
-    )
-    eff = broadcast_if_small(eff)
-
-    band = (_join_on_keys(base, eff, keys)
-            .select(*keys, "_v", "_pos", "_kf", "_kc", "_eb",
-                    F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)),
-                                       lambda i: (F.col("_v") >= F.col("_elo")[i])
-                                       & (F.col("_v") <= F.col("_ehi")[i]))).alias("_i"))
-            .select(*keys, "_i", "_v",
-                    F.col("_pos")[F.col("_i")].alias("_p"),
-                    F.col("_kf")[F.col("_i")].alias("_f"),
-                    F.col("_kc")[F.col("_i")].alias("_c"),
-                    F.col("_eb")[F.col("_i")].alias("_b"))
-            .groupBy(*keys, "_i", "_p", "_f", "_c", "_b", "_v")
-            .agg(F.count(F.lit(1)).alias("_cnt")))
+        F.array(*[bound(min(max(p - eps, 0.0), 1.0), "_min") for p in probs]).alias("_lo"),
+        F.array(*[bound(min(max(p + eps, 0.0), 1.0), "_max") for p in probs]).alias("_hi"),
+    ))
+
+    # One row out per value: how many brackets start at or below it, and the
+    # value itself when it lies inside any bracket.
+    v = F.col("_v")
+    starts = None
+    inside = None
+    for i in idx:
+        term = F.when(v >= F.col("_lo")[i], F.lit(1)).otherwise(F.lit(0))
+        starts = term if starts is None else starts + term
+        hit = (v >= F.col("_lo")[i]) & (v <= F.col("_hi")[i])
+        inside = hit if inside is None else inside | hit
+    counted = (_join_on_keys(base, bounds.select(*keys, "_lo", "_hi"), keys)
+               .groupBy(*keys, starts.alias("_r"), F.when(inside, v).alias("_bv"))
+               .agg(F.count(F.lit(1)).alias("_cnt")))
+
+    params = bounds.select(*keys, F.posexplode(F.arrays_zip("_pos", "_kf", "_kc", "_lo", "_hi"))
+                           .alias("_i", "_z"))
+    params = params.select(*keys, "_i", F.col("_z._pos").alias("_p"), F.col("_z._kf").alias("_f"),
+                           F.col("_z._kc").alias("_c"), F.col("_z._lo").alias("_lo"),
+                           F.col("_z._hi").alias("_hi"))
+    # Values below bracket i are those with at most i bracket starts under them.
+    per_prob = _join_on_keys(counted, params, keys)
+    below = (per_prob.where(F.col("_r") <= F.col("_i"))
+             .groupBy(*keys, "_i").agg(F.sum("_cnt").alias("_b")))
+    band = per_prob.where(F.col("_bv").isNotNull() & (F.col("_bv") >= F.col("_lo"))
+                          & (F.col("_bv") <= F.col("_hi")))
+    band = (band.groupBy(*keys, "_i", "_p", "_f", "_c", F.col("_bv").alias("_v"))
+            .agg(F.sum("_cnt").alias("_cnt")))
+    band = _join_on_keys(band, below, keys + ["_i"], how="left").withColumn(
+        "_b", F.coalesce(F.col("_b"), F.lit(0)))
     w = (Window.partitionBy(*[quoted(k) for k in keys], F.col("_i")).orderBy("_v")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = band.withColumn("_last", F.col("_b") + F.sum("_cnt").over(w) - 1)
     ranked = ranked.withColumn("_first", F.col("_last") - F.col("_cnt") + 1)
 
-    def holds(k: str) -> F.Column:
+    def holds(k: str) -> Column:
         return (F.col("_first") <= F.col(k)) & (F.col(k) <= F.col("_last"))
 
-    picked = (ranked.groupBy(*keys, "_i", "_p", "_f")
+    picked = (ranked.groupBy(*keys, "_i", "_p", "_f", "_c")
               .agg(F.max(F.when(holds("_f"), F.col("_v"))).alias("_vf"),
                    F.max(F.when(holds("_c"), F.col("_v"))).alias("_vc")))
-    picked = picked.withColumn(
-        "_q", F.when(F.col("_vf") == F.col("_vc"), F.col("_vf"))
-        .otherwise(F.col("_vf") + (F.col("_p") - F.col("_f")) * (F.col("_vc") - F.col("_vf"))))
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in idx])
-    return _join_on_keys(eff.select(*keys, F.col("_n").alias("n")), wide, keys)
+    q = (F.when(F.col("_vf").isNull() | F.col("_vc").isNull(),
+                F.raise_error(F.lit("quantile bracket missed its target rank")))
+         .when(F.col("_vf") == F.col("_vc"), F.col("_vf"))
+         .otherwise(F.col("_vf") + (F.col("_p") - F.col("_f")) * (F.col("_vc") - F.col("_vf"))))
+    return picked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == i, q.cast("double"))).alias(names[i]) for i in idx])
 
 
 def approx_quantiles(long: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float], names: Sequence[str] | None = None,
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                     accuracy: int = DEFAULT_ACCURACY,
+                     extra: Mapping[str, Column] | None = None) -> DataFrame:
     """One-pass approximate quantiles per group (rank error at most n/accuracy)."""
     keys = list(keys)
     probs = [float(p) for p in probs]
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
+    extra = dict(extra or {})
     out = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile_approx(value, probs, accuracy).alias("_a"))
-    return out.select(*keys, "n", *[F.col("_a")[i].alias(names[i]) for i in range(len(probs))])
+                                  F.percentile_approx(value, probs, accuracy).alias("_a"),
+                                  *[c.alias(n) for n, c in extra.items()])
+    return out.select(*keys, "n", *[F.col("_a")[i].alias(names[i]) for i in range(len(probs))],
+                      *extra)
 
 
 def column_quantiles(df: DataFrame, columns: Iterable[str], probs: Sequence[float],

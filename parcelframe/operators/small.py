@@ -20,3 +20,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_MAX_ROWS) -> DataFra
         return df
     spark = df.sparkSession
     return F.broadcast(spark.createDataFrame(rows, df.schema))
+
+
+def collect_if_small(df: DataFrame, max_rows: int = SMALL_MAX_ROWS) -> list | None:
+    """The rows of ``df`` when it has at most ``max_rows``, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None

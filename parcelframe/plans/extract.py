@@ -29,13 +29,21 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     return joins.latest_per_key(predictions, "parcelid", "transactiondate")
 
 
-def build_extract(src: Sources) -> DataFrame:
-    """The full extract table (``schemas.EXTRACT`` columns, in that order)."""
+def build_extract(src: Sources, sales: bool = True) -> DataFrame:
+    """The full extract table (``schemas.EXTRACT`` columns, in that order).
+
+    With ``sales`` false, only the parcel side: geolocated parcels with their
+    descriptions, before any prediction is attached.
+    """
     geo = joins.filter_not_null(src.parcels, ["latitude", "longitude"])
-    sales = latest_predictions(src.predictions.select("parcelid", "logerror", "transactiondate"))
-    joined = geo.join(sales, "parcelid", "inner")
+    if sales:
+        latest = latest_predictions(src.predictions.select("parcelid", "logerror", "transactiondate"))
+        geo = geo.join(latest, "parcelid", "inner")
     described = joins.join_lookups(
-        joined, [(src.lookups[t], code, desc) for t, code, desc in schemas.LOOKUPS])
+        geo, [(src.lookups[t], code, desc) for t, code, desc in schemas.LOOKUPS])
+    if not sales:
+        return described.select(*[c for c in schemas.EXTRACT.fieldNames()
+                                  if c not in ("logerror", "transactiondate")])
     return described.select(*schemas.EXTRACT.fieldNames())
 
 

@@ -1,15 +1,15 @@
-"""An append-only change log keyed by micro-batch, resolved on read.
+"""An append-only change log keyed by micro-batch.
 
-Each micro-batch writes the complete current rows of the keys it changed into
-``<root>/batch=<id>/<version>``.  A replayed batch (after a failure) writes a
-newer version of the same batch, which replaces the older one for readers, so
-the sink is idempotent without deleting anything.  The current table holds,
-for every key, the rows of the newest batch that touched it.
+Each micro-batch writes its changed rows into ``<root>/batch=<id>/<version>``
+together with the batch id.  A replayed batch (after a failure) writes a newer
+version of the same batch, which replaces the older one for readers, so the
+sink is idempotent without deleting anything.  Readers resolve the current
+table from the log (see ``latest``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,14 +35,10 @@ def batch_paths(spark: SparkSession, root: str) -> list[str]:
     return paths
 
 
-def read_current(spark: SparkSession, root: str, key: str, schema: T.StructType) -> DataFrame:
-    """The current rows: per key, those of the newest batch that wrote the key."""
+def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every logged row with its ``_batch``; empty when nothing was logged."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
     paths = batch_paths(spark, root)
     if not paths:
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(full).parquet(*paths)
-    newest = Window.partitionBy(key)
-    return (log.withColumn("_newest", F.max(BATCH_COL).over(newest))
-            .where(F.col(BATCH_COL) == F.col("_newest"))
-            .select(*schema.fieldNames()))
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*paths)

@@ -1,118 +1,111 @@
 """Each parcel's latest-dated prediction rows, kept current from a stream of sales.
 
-A custom stateful operator (``applyInPandasWithState``) keeps, per parcel,
-the latest sale date and the rows on it.  A later-arriving row with an
-earlier date changes nothing, one with a later date replaces the parcel's
-rows, one on the same date joins them; NULL dates never count.  Only parcels
-whose rows changed are emitted, into a change log (see ``changelog``), so a
-micro-batch costs its own rows, not the table.
-
-Progress lives in the query checkpoint, so a stopped stream resumes without
-losing or repeating rows.
+The stream runs one native streaming aggregation keyed by (parcel, sale
+date) that collects the rows of that date; NULL dates never count.  Each
+micro-batch logs the (parcel, date) groups it changed, complete with all
+their rows (see ``changelog``), so a batch costs its own rows and no Python
+runs per row.  Reading resolves, per parcel, its greatest date and that
+group's newest version: a later-arriving row with an earlier date changes
+nothing, one with a later date replaces the parcel's rows, one on the same
+date joins them.
+
+Progress and aggregation state live in the query checkpoint, so a stopped
+stream resumes without losing or repeating rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelframe import schemas
-from parcelframe.operators.joins import filter_not_null
 from parcelframe.plans.extract import build_extract
+from parcelframe.sources import versioned
 from parcelframe.sources.tables import Sources
 from parcelframe.streaming import changelog
-
-# Tasks receive this module's functions by value, so executors need no
-# installed copy of the package to run them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ROW_SCHEMA = schemas.PREDICTIONS
-STATE_SCHEMA = T.StructType([
-    T.StructField("latest", T.DateType(), True),
-    T.StructField("ids", T.ArrayType(T.LongType()), True),
-    T.StructField("logerrors", T.ArrayType(T.DoubleType()), True),
+from parcelframe.streaming.changelog import BATCH_COL
+
+GROUP_SCHEMA = T.StructType([
+    T.StructField("parcelid", T.LongType(), True),
+    T.StructField("transactiondate", T.DateType(), True),
+    T.StructField("rows", T.ArrayType(T.StructType([
+        T.StructField("id", T.LongType(), True),
+        T.StructField("logerror", T.DoubleType(), True)])), True),
 ])
 
 
-def _update_latest(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a parcel's new rows into its state; emit its rows when they change."""
-    parcelid = key[0]
-    if state.exists:
-        latest, ids, errs = state.get
-        current = {int(i): float(e) for i, e in zip(ids, errs)}
-    else:
-        latest, current = None, {}
-    changed = False
-    for pdf in batches:
-        pdf = pdf[pdf["transactiondate"].notna()]
-        if pdf.empty:
-            continue
-        top = max(pdf["transactiondate"])
-        if latest is None or top > latest:
-            latest, current, changed = top, {}, True
-        on_top = pdf[pdf["transactiondate"] == latest]
-        for i, e in zip(on_top["id"], on_top["logerror"]):
-            if int(i) not in current:
-                current[int(i)] = float(e)
-                changed = True
-    if changed:
-        ordered = sorted(current)
-        state.update((latest, ordered, [current[i] for i in ordered]))
-        yield pd.DataFrame({"id": ordered, "parcelid": [parcelid] * len(ordered),
-                            "logerror": [current[i] for i in ordered],
-                            "transactiondate": [latest] * len(ordered)})
-
-
-def latest_updates(stream: DataFrame) -> DataFrame:
-    """Streaming rows of every parcel whose latest-dated rows changed in a micro-batch."""
-    rows = stream.select("id", "parcelid", "logerror", "transactiondate").where(
-        F.col("transactiondate").isNotNull())
-    return rows.groupBy("parcelid").applyInPandasWithState(
-        _update_latest, ROW_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def date_groups(stream: DataFrame) -> DataFrame:
+    """Streaming (parcel, date) groups with all their rows, updated per micro-batch."""
+    dated = stream.where(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
+    return dated.groupBy("parcelid", "transactiondate").agg(
+        F.collect_list(F.struct("id", "logerror")).alias("rows"))
 
 
-def run_latest(stream: DataFrame, log_root: str, checkpoint: str) -> None:
-    """Run the stream until its available input is consumed, logging changed parcels."""
-    query = (latest_updates(stream).writeStream
-             .foreachBatch(lambda df, batch_id: changelog.write_batch(df, log_root, batch_id))
+def _start(groups: DataFrame, sink, checkpoint: str) -> None:
+    query = (groups.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
-             .outputMode("update")
-             .trigger(availableNow=True)
-             .start())
+             .outputMode("update").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def run_latest(stream: DataFrame, log_root: str, checkpoint: str) -> None:
+    """Run the stream until its available input is consumed, logging changed groups."""
+    _start(date_groups(stream),
+           lambda df, batch_id: changelog.write_batch(df, log_root, batch_id), checkpoint)
+
+
+def resolve_latest(log: DataFrame) -> DataFrame:
+    """Rows at each parcel's greatest logged date, from that date's newest batch.
+
+    Both windows are partitioned by parcel, so the log is shuffled once.
+    """
+    by_parcel = Window.partitionBy("parcelid")
+    top = log.withColumn("_top", F.max("transactiondate").over(by_parcel))
+    newest = top.withColumn("_newest", F.max(F.when(F.col("transactiondate") == F.col("_top"),
+                                                    F.col(BATCH_COL))).over(by_parcel))
+    return newest.where((F.col("transactiondate") == F.col("_top"))
+                        & (F.col(BATCH_COL) == F.col("_newest"))).drop("_top", "_newest", BATCH_COL)
+
+
 def current_latest(spark: SparkSession, log_root: str) -> DataFrame:
-    return changelog.read_current(spark, log_root, "parcelid", ROW_SCHEMA)
+    """The current latest-dated prediction rows: id, parcelid, logerror, transactiondate."""
+    groups = resolve_latest(changelog.read_log(spark, log_root, GROUP_SCHEMA))
+    return groups.select(F.explode("rows").alias("r"), "parcelid", "transactiondate").select(
+        F.col("r.id").alias("id"), "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate")
 
 
-def run_extract(stream: DataFrame, static: Sources, log_root: str, checkpoint: str) -> None:
-    """Keep the geolocated extract current: each micro-batch joins the parcels whose
-    latest sale changed to the static parcels and lookups and logs their rows."""
+def static_side(static: Sources) -> DataFrame:
+    """Geolocated parcels with their seven descriptions: the part of the extract
+    that does not change as sales arrive."""
+    return build_extract(Sources(static.parcels, None, static.lookups), sales=False)
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        sales = Sources(static.parcels, changed, static.lookups)
-        changelog.write_batch(build_extract_from_latest(sales), log_root, batch_id)
 
-    query = (latest_updates(stream).writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("update").trigger(availableNow=True).start())
-    query.awaitTermination()
+def run_extract(stream: DataFrame, static: Sources, log_root: str, checkpoint: str,
+                static_root: str) -> None:
+    """Keep the geolocated extract current.
+
+    The static side is saved once; each micro-batch joins only its changed
+    (parcel, date) groups to it and logs the resulting extract rows.
+    """
+    spark = stream.sparkSession
+    side = spark.read.parquet(versioned.write_version(static_side(static), static_root))
+    order = schemas.EXTRACT.fieldNames()
 
+    def sink(groups: DataFrame, batch_id: int) -> None:
+        sales = groups.select("parcelid", "transactiondate", F.explode("rows").alias("r")).select(
+            "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate")
+        changelog.write_batch(side.join(sales, "parcelid", "inner").select(*order), log_root, batch_id)
 
-def build_extract_from_latest(src: Sources) -> DataFrame:
-    """The extract rows of parcels whose predictions are already their latest rows."""
-    only_latest = filter_not_null(src.predictions, ["parcelid", "transactiondate"])
-    return build_extract(Sources(src.parcels, only_latest, src.lookups))
+    _start(date_groups(stream), sink, checkpoint)
 
 
 def current_extract(spark: SparkSession, log_root: str) -> DataFrame:
-    return changelog.read_current(spark, log_root, "parcelid", schemas.EXTRACT)
+    """The current extract rows (``schemas.EXTRACT`` columns)."""
+    return resolve_latest(changelog.read_log(spark, log_root, schemas.EXTRACT))
+
+
+def write_current_extract(spark: SparkSession, log_root: str, table_root: str) -> DataFrame:
+    """Save the current extract as a new version of the extract table and read it back."""
+    path = versioned.write_version(current_extract(spark, log_root), table_root)
+    return spark.read.schema(schemas.EXTRACT).parquet(path)

@@ -21,10 +21,13 @@ def groups(spark):
     return spark.createDataFrame(rows, "g string, value double").repartition(7), rows
 
 
-def test_exact_matches_numpy(groups):
+@pytest.mark.parametrize("direct_max", [1_000_000, 100, 0])
+def test_exact_matches_numpy(groups, direct_max):
+    # direct_max below a group's size sends it through the bracket-and-band path.
     df, rows = groups
     names = [f"p{i}" for i in range(len(PROBS))]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "value", PROBS, names).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "value", PROBS, names,
+                                              direct_max=direct_max).collect()}
     by = {}
     for g, x in rows:
         by.setdefault(g, []).append(x)
@@ -34,6 +37,13 @@ def test_exact_matches_numpy(groups):
         assert np.allclose([got[g][n] for n in names], exp, rtol=1e-12, atol=0), g
 
 
+def test_unsorted_probabilities_keep_their_names(groups):
+    df, _ = groups
+    r = exact_quantiles(df.where(F.col("g") == "tiny"), ["g"], "value", [0.75, 0.25], ["hi", "lo"],
+                        direct_max=0).first()
+    assert (r["lo"], r["hi"]) == (1.75, 27.25)
+
+
 def test_tiny_group_interpolates(groups):
     df, _ = groups
     r = exact_quantiles(df.where(F.col("g") == "tiny"), ["g"], "value", [0.75], ["q3"]).first()
