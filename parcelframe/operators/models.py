@@ -2,8 +2,8 @@
 
 Ordinary least squares with an intercept is solved from sufficient
 statistics: the means and the population covariances of features and
-target, aggregated in one Spark pass (``covar_pop`` merges partial moments
-stably).  Only the k x k system reaches the driver, where the
+target, aggregated in Spark (``covar_pop`` for a few columns, MLlib's
+vectorised summaries for many).  Only the k x k system reaches the driver, where the
 minimum-norm solution is taken by pseudo-inverse, so collinear features are
 allowed.
 """
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +65,20 @@ class Moments:
     cov: np.ndarray
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str]) -> "Moments":
+    def of(cls, df: DataFrame, columns: Sequence[str], wide_from: int = 8) -> "Moments":
+        """Moments over rows complete in ``columns``.
+
+        Up to ``wide_from`` columns, one aggregate of ``covar_pop`` pairs.
+        Wider sets use MLlib's vectorised summaries: means and variances, then
+        the correlation of the centred columns, so the k x k products are
+        accumulated as matrices rather than as k^2 separate aggregates.
+        """
         cols = list(columns)
         k = len(cols)
         complete = df.select(*[quoted(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]
                              ).dropna()
+        if k >= wide_from:
+            return cls._of_vectors(complete, tuple(cols))
         aggs = [F.count(F.lit(1)).alias("_n")]
         aggs += [F.avg(f"_x{i}").alias(f"_m{i}") for i in range(k)]
         aggs += [F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}")
@@ -81,6 +92,25 @@ class Moments:
                           for i in range(k)], dtype=float)
         return cls(tuple(cols), row["_n"], means, cov)
 
+    @classmethod
+    def _of_vectors(cls, complete: DataFrame, cols: tuple[str, ...]) -> "Moments":
+        k = len(cols)
+        names = [f"_x{i}" for i in range(k)]
+        vec = VectorAssembler(inputCols=names, outputCol="_f").transform(complete)
+        summary = vec.select(Summarizer.metrics("mean", "variance", "count")
+                             .summary(F.col("_f")).alias("s")).first()["s"]
+        n = int(summary["count"]) if summary is not None else 0
+        if n == 0:
+            return cls(cols, 0, np.full(k, np.nan), np.zeros((k, k)))
+        means = np.asarray(summary["mean"].toArray(), dtype=float)
+        var = np.asarray(summary["variance"].toArray(), dtype=float) * ((n - 1) / n if n > 1 else 0.0)
+        centred = VectorAssembler(inputCols=names, outputCol="_f").transform(
+            complete.select(*[(F.col(c) - F.lit(float(m))).alias(c) for c, m in zip(names, means)]))
+        corr = np.nan_to_num(Correlation.corr(centred, "_f").first()[0].toArray()) if n > 1 \
+            else np.zeros((k, k))
+        sd = np.sqrt(np.maximum(var, 0.0))
+        return cls(cols, n, means, corr * np.outer(sd, sd))
+
     def solve(self, features: Sequence[str], target: str) -> LinearModel:
         """Least squares of ``target`` on ``features`` with intercept (minimum-norm slopes)."""
         feats = list(features)
@@ -88,16 +118,33 @@ class Moments:
             return LinearModel(tuple(feats), float("nan"), tuple(float("nan") for _ in feats), 0)
         idx = [self.columns.index(f) for f in feats]
         t = self.columns.index(target)
-        if idx:
-            sxx = self.cov[np.ix_(idx, idx)]
-            sxy = self.cov[idx, t]
-            beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy
-        else:
-            beta = np.zeros(0)
+        beta = _least_squares(self.cov[np.ix_(idx, idx)], self.cov[idx, t]) if idx else np.zeros(0)
         intercept = float(self.means[t] - self.means[idx] @ beta) if idx else float(self.means[t])
         return LinearModel(tuple(feats), intercept, tuple(float(b) for b in beta), self.n)
 
 
+def _least_squares(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
+    """Slopes from the normal equations ``sxx b = sxy``.
+
+    A full-rank system is solved after equilibration (scaling every feature to
+    unit variance), which keeps badly scaled features from costing digits; the
+    solution is the same.  A rank-deficient one takes the minimum-norm
+    solution of the unscaled system.  Constant features get slope 0.
+    """
+    sd = np.sqrt(np.maximum(np.diag(sxx), 0.0))
+    live = sd > 0
+    beta = np.zeros(len(sd))
+    if not live.any():
+        return beta
+    s, r = sd[live], sxx[np.ix_(live, live)]
+    corr = r / np.outer(s, s)
+    if np.linalg.matrix_rank(corr, tol=1e-10) == len(s):
+        beta[live] = np.linalg.solve(corr, sxy[live] / s) / s
+    else:
+        beta[live] = np.linalg.pinv(r, rcond=1e-12, hermitian=True) @ sxy[live]
+    return beta
+
+
 @dataclass(frozen=True)
 class MeanBaseline:
     value: float | None

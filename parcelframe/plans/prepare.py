@@ -15,6 +15,7 @@ The model-ready table is built in the order that defines its result:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,11 +85,24 @@ def fit_and_fill(df: DataFrame) -> DataFrame:
     return out
 
 
-def build_model_ready(extract: DataFrame) -> DataFrame:
-    """The model-ready rows of all three splits, with a ``split`` column."""
-    df = wrangle_features(extract)
+def build_model_ready(extract: DataFrame, keep: list | None = None) -> DataFrame:
+    """The model-ready rows of all three splits, with a ``split`` column.
+
+    Every fit of a step reads the rows the previous step left, so the pruned
+    rows and the split rows are persisted (memory, then disk) while they are
+    fitted on.  Persisted frames are appended to ``keep`` for the caller to
+    release once the result is written; without ``keep`` nothing is persisted.
+    """
+    def hold(df: DataFrame) -> DataFrame:
+        if keep is None:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        keep.append(df)
+        return df
+
+    df = hold(wrangle_features(extract))
     df = trim_wrangled(df)
-    df = add_split(df, "parcelid", config.SPLIT_SEED, config.SPLIT_TRAIN, config.SPLIT_VALIDATE)
+    df = hold(add_split(df, "parcelid", config.SPLIT_SEED, config.SPLIT_TRAIN, config.SPLIT_VALIDATE))
     df = fit_and_fill(df)
     return missing.drop_incomplete_rows(df)
 
@@ -105,8 +119,13 @@ def model_ready(spark: SparkSession, source_dir: str, rebuild: bool = False) ->
         hit = versioned.latest_complete(spark, root)
         if hit is not None:
             return _read_model_ready(spark, hit)
-    df = build_model_ready(cached_extract(spark, source_dir))
-    path = versioned.write_version(df, root, partition_by=("split",))
+    held: list = []
+    try:
+        df = build_model_ready(cached_extract(spark, source_dir), keep=held)
+        path = versioned.write_version(df, root, partition_by=("split",))
+    finally:
+        for frame in held:
+            frame.unpersist()
     return _read_model_ready(spark, path)
 
 

@@ -86,6 +86,18 @@ def test_least_squares_matches_numpy_and_min_norm(spark):
     assert rmse == pytest.approx(np.sqrt(np.mean((design @ beta - y) ** 2)))
 
 
+def test_wide_least_squares_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 10)) * np.array([1, 10, 100, 1e3, 1e4, 1e5, 1, 1, 1, 1])
+    y = x @ rng.normal(size=10) + 7 + rng.normal(size=300)
+    cols = [f"x{i}" for i in range(10)]
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)],
+                               ", ".join(f"{c} double" for c in cols) + ", y double")
+    fit = models.LinearModel.fit(df, cols, "y")
+    beta = np.linalg.lstsq(np.column_stack([np.ones(300), x]), y, rcond=None)[0]
+    assert np.allclose([fit.intercept, *fit.coefficients], beta, rtol=1e-8, atol=1e-12)
+
+
 def test_kmeans_recovers_separated_clusters_at_a_fixed_point(spark):
     rng = np.random.default_rng(11)
     centres = [(0, 0), (10, 0), (0, 10), (10, 10)]
