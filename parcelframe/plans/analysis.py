@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from parcelframe import config
 from parcelframe.operators import features, models, stats
-from parcelframe.operators.cluster import fit_kmeans, kmeans_cost_sweep
+from parcelframe.operators.cluster import KMeansFit, fit_kmeans, kmeans_cost_sweep
 from parcelframe.operators.profile import numeric_columns
 from parcelframe.operators.scale import RobustScaler
 from parcelframe.plans.extract import source_key
 from parcelframe.plans.prepare import WRANGLE_MODEL_READY_SQL as _MR_SQL
-from parcelframe.plans.prepare import model_ready
+from parcelframe.plans.prepare import model_ready, model_ready_path
 from parcelframe.session import job_path
 from parcelframe.sources import versioned
 
@@ -139,10 +139,20 @@ def _scaled_clustering(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _clusters(spark: SparkSession, source_dir: str):
+    """The model-ready rows with their cluster, from centres fitted once per
+    model-ready version and saved beside it, so every cluster job agrees."""
+    path = model_ready_path(spark, source_dir)
     df = model_ready(spark, source_dir)
     scaled, feats = _scaled_clustering(df)
-    fit = fit_kmeans(_train(scaled), feats, config.CLUSTER_K, config.CLUSTER_SEED,
-                     order_by="_s_calculatedfinishedsquarefeet")
+    root = job_path(spark, "kmeans", source_key(source_dir), path.rstrip("/").rsplit("/", 1)[-1])
+    saved = versioned.read_latest(spark, root)
+    if saved is not None:
+        fit = KMeansFit.from_rows(feats, [tuple(r) for r in saved.orderBy("cluster").collect()])
+    else:
+        fit = fit_kmeans(_train(scaled), feats, config.CLUSTER_K, config.CLUSTER_SEED,
+                         order_by="_s_calculatedfinishedsquarefeet")
+        schema = "cluster int, size bigint, " + ", ".join(f"{f} double" for f in feats)
+        versioned.write_version(spark.createDataFrame(fit.to_rows(), schema).coalesce(1), root)
     return fit.assign(scaled), fit
 
 

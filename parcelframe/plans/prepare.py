@@ -107,8 +107,8 @@ def build_model_ready(extract: DataFrame, keep: list | None = None) -> DataFrame
     return missing.drop_incomplete_rows(df)
 
 
-def model_ready(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
-    """The saved model-ready table of a source folder, built and saved when absent.
+def model_ready_path(spark: SparkSession, source_dir: str, rebuild: bool = False) -> str:
+    """Folder of the saved model-ready table of a source folder, built when absent.
 
     Saved partitioned by ``split``, so the train, validate and test tables are
     its three partition folders.  ``rebuild`` writes a new version that
@@ -118,15 +118,19 @@ def model_ready(spark: SparkSession, source_dir: str, rebuild: bool = False) ->
     if not rebuild:
         hit = versioned.latest_complete(spark, root)
         if hit is not None:
-            return _read_model_ready(spark, hit)
+            return hit
     held: list = []
     try:
         df = build_model_ready(cached_extract(spark, source_dir), keep=held)
-        path = versioned.write_version(df, root, partition_by=("split",))
+        return versioned.write_version(df, root, partition_by=("split",))
     finally:
         for frame in held:
             frame.unpersist()
-    return _read_model_ready(spark, path)
+
+
+def model_ready(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
+    """The saved model-ready table (see ``model_ready_path``)."""
+    return _read_model_ready(spark, model_ready_path(spark, source_dir, rebuild))
 
 
 def _read_model_ready(spark: SparkSession, path: str) -> DataFrame:
