@@ -380,3 +380,24 @@ def _profile_sql() -> str:
 
 
 TARGET_PROFILE_SQL = _profile_sql()
+
+
+def model_residual_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the chosen model per split and county: count, mean residual, RMSE.
+
+    Shows whether the model fitted on train errs alike across counties and on
+    the held-out splits.
+    """
+    df, fit = _chosen(spark, source_dir)
+    scored = df.select("split", "fips", (F.col(TARGET) - fit.prediction()).alias("_res"))
+    return scored.groupBy("split", "fips").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.avg("_res").alias("mean_residual"),
+        F.sqrt(F.avg(F.pow("_res", 2))).alias("rmse"))
+
+
+MODEL_RESIDUAL_PROFILE_SQL = (
+    f"WITH mr AS ({_MR_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train'), {_COEF_SQL}"
+    f", r AS (SELECT split, fips, logerror - (b0 + b1 * {_CHOSEN[0]} + b2 * {_CHOSEN[1]}) AS res "
+    f"FROM mr CROSS JOIN coef)\n"
+    "SELECT split, fips, count(*) AS num_rows, avg(res) AS mean_residual, "
+    "sqrt(avg(res * res)) AS rmse FROM r GROUP BY split, fips")

@@ -600,3 +600,33 @@ WITH pc AS ({_PC_SQL}), f AS ({_FENCES_SQL}), sc AS ({OUTLIER_SCORES_SQL}), cut
     f"AS num_at_or_above_cutoff FROM pc JOIN sc ON pc.id = sc.id CROSS JOIN f"
     for c in config.KEY_MEASURES)}
 """
+
+
+def _audit_sql() -> str:
+    parts = []
+    for c in _FILL_COLS:
+        parts.append(
+            f"SELECT '{c}' AS column_name, s.split, count(*) AS num_rows, count_if(s.{c} IS NULL) AS num_missing_before, "
+            f"CASE WHEN any_value(m.{c}) IS NULL THEN 0 ELSE count_if(s.{c} IS NULL) END AS num_filled, "
+            f"CASE WHEN any_value(m.{c}) IS NULL THEN count_if(s.{c} IS NULL) ELSE 0 END AS num_missing_after, "
+            f"any_value(m.{c})::DOUBLE AS fill_value FROM s CROSS JOIN m GROUP BY s.split")
+    parts.append(
+        "SELECT 'yearbuilt', s.split, count(*), count_if(s.yearbuilt IS NULL), "
+        "CASE WHEN any_value(yb.yearbuilt) IS NULL THEN 0 ELSE count_if(s.yearbuilt IS NULL) END, "
+        "CASE WHEN any_value(yb.yearbuilt) IS NULL THEN count_if(s.yearbuilt IS NULL) ELSE 0 END, "
+        "any_value(yb.yearbuilt)::DOUBLE FROM s LEFT JOIN yb ON true GROUP BY s.split")
+    parts.append(
+        "SELECT 'regionidcity', s.split, count(*), count_if(s.regionidcity IS NULL), "
+        "count_if(s.regionidcity IS NULL AND mp.most_regionid IS NOT NULL), "
+        "count_if(s.regionidcity IS NULL AND mp.most_regionid IS NULL), NULL::DOUBLE "
+        "FROM s LEFT JOIN mp ON s.regionidzip = mp.zips GROUP BY s.split")
+    return (f"WITH s AS ({_SPLIT_PC}),\n"
+            f"m AS (SELECT {', '.join(f'quantile_cont({c}, 0.5) AS {c}' for c in _FILL_COLS)} "
+            f"FROM s WHERE split = 'train'),\n"
+            "yb AS (SELECT yearbuilt FROM s WHERE split = 'train' AND yearbuilt IS NOT NULL "
+            "GROUP BY yearbuilt ORDER BY count(*) DESC, yearbuilt LIMIT 1),\n"
+            f"mp AS ({FIT_ZIP_CITY_MAPPING_SQL.replace('WITH s AS (' + _SPLIT_PC + '),', 'WITH')})\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+IMPUTATION_AUDIT_SQL = _audit_sql()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelframe import config, schemas
 from parcelframe.functions.columns import is_missing
-from parcelframe.operators import profile
+from parcelframe.operators import outliers, profile
 from parcelframe.operators.quantiles import column_quantiles, exact_quantiles
 from parcelframe.operators.small import broadcast_if_small
 from parcelframe.plans.extract import cached_extract, latest_predictions
@@ -348,3 +348,35 @@ UNION ALL SELECT 'null_date', 'predictions', count_if(transactiondate IS NULL) F
 UNION ALL SELECT 'tied_latest', 'predictions',
        coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM latest GROUP BY parcelid HAVING count(*) >= 2)), 0)::BIGINT
 """
+
+
+def county_month_outlier_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of extract rows above an upper fence, per county and sale month.
+
+    Fences are Q3 + 1.5 IQR of each key measure over the extract; a row counts
+    when any of its present measures lies above its fence.  Shows whether
+    trimming outliers would remove some counties or months more than others.
+    """
+    ex = cached_extract(spark, source_dir)
+    fences = outliers.fit_fences(ex, config.KEY_MEASURES, config.OUTLIER_K)
+    above = None
+    for c, f in fences.items():
+        if f.fence is None:
+            continue
+        term = F.coalesce(F.col(c) > F.lit(f.fence), F.lit(False))
+        above = term if above is None else above | term
+    above = F.lit(False) if above is None else above
+    return (ex.groupBy("fips", F.trunc("transactiondate", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("num_rows"), F.count_if(above).alias("num_outlier_rows"))
+            .withColumn("outlier_share", F.col("num_outlier_rows") / F.col("num_rows")))
+
+
+COUNTY_MONTH_OUTLIER_RATES_SQL = with_extract(
+    ", f AS (SELECT " + ", ".join(
+        f"quantile_cont({c}, 0.75) + 1.5 * (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS {c}"
+        for c in config.KEY_MEASURES) + " FROM extract)\n"
+    "SELECT fips, date_trunc('month', transactiondate)::DATE AS month, count(*) AS num_rows, "
+    "count_if(" + " OR ".join(f"coalesce(e.{c} > f.{c}, false)" for c in config.KEY_MEASURES)
+    + ") AS num_outlier_rows, "
+    "count_if(" + " OR ".join(f"coalesce(e.{c} > f.{c}, false)" for c in config.KEY_MEASURES)
+    + ") / count(*) AS outlier_share FROM extract e CROSS JOIN f GROUP BY 1, 2")
