@@ -1,10 +1,14 @@
-"""An append-only change log keyed by micro-batch.
+"""An append-only change log keyed by micro-batch, with snapshots.
 
 Each micro-batch writes its changed rows into ``<root>/batch=<id>/<version>``
 together with the batch id.  A replayed batch (after a failure) writes a newer
 version of the same batch, which replaces the older one for readers, so the
 sink is idempotent without deleting anything.  Readers resolve the current
 table from the log (see ``latest``).
+
+``compact`` writes the resolved rows (keeping their batch ids) as a snapshot
+that covers every batch up to a given id; readers then start from the newest
+snapshot and add only later batches, so reads stop growing with the log.
 """
 
 from __future__ import annotations
@@ -35,10 +39,42 @@ def batch_paths(spark: SparkSession, root: str) -> list[str]:
     return paths
 
 
+def _batch_id(path: str) -> int:
+    return int(path.rstrip("/").split("/batch=", 1)[1].split("/", 1)[0])
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """Newest complete snapshot and the last batch it covers (-1 without one)."""
+    for name in reversed(list_subdirs(spark, f"{root}/snapshot")):
+        if name.startswith("upto="):
+            path = versioned.latest_complete(spark, f"{root}/snapshot/{name}")
+            if path:
+                return path, int(name.split("=", 1)[1])
+    return None, -1
+
+
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every logged row with its ``_batch``; empty when nothing was logged."""
+    """Every row a reader needs, with its ``_batch``: the newest snapshot plus
+    the batches after it.  Empty when nothing was logged."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-    paths = batch_paths(spark, root)
+    snap, upto = _snapshot(spark, root)
+    paths = [p for p in batch_paths(spark, root) if _batch_id(p) > upto]
+    if snap:
+        paths = [snap] + paths
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, resolve) -> str | None:
+    """Write ``resolve(log)`` (rows with their ``_batch``) as a snapshot covering
+    every batch logged so far; returns its path, or None for an empty log."""
+    logged = batch_paths(spark, root)
+    if not logged:
+        return None
+    upto = max(_batch_id(p) for p in logged)
+    snap, covered = _snapshot(spark, root)
+    paths = ([snap] if snap else []) + [p for p in logged if covered < _batch_id(p) <= upto]
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
+    current = resolve(spark.read.schema(full).parquet(*paths))
+    return versioned.write_version(current, f"{root}/snapshot/upto={upto:012d}")

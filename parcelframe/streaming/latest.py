@@ -55,17 +55,19 @@ def run_latest(stream: DataFrame, log_root: str, checkpoint: str) -> None:
            lambda df, batch_id: changelog.write_batch(df, log_root, batch_id), checkpoint)
 
 
-def resolve_latest(log: DataFrame) -> DataFrame:
+def resolve_latest(log: DataFrame, keep_batch: bool = False) -> DataFrame:
     """Rows at each parcel's greatest logged date, from that date's newest batch.
 
     Both windows are partitioned by parcel, so the log is shuffled once.
+    ``keep_batch`` keeps the batch id, as a snapshot needs.
     """
     by_parcel = Window.partitionBy("parcelid")
     top = log.withColumn("_top", F.max("transactiondate").over(by_parcel))
     newest = top.withColumn("_newest", F.max(F.when(F.col("transactiondate") == F.col("_top"),
                                                     F.col(BATCH_COL))).over(by_parcel))
-    return newest.where((F.col("transactiondate") == F.col("_top"))
-                        & (F.col(BATCH_COL) == F.col("_newest"))).drop("_top", "_newest", BATCH_COL)
+    kept = newest.where((F.col("transactiondate") == F.col("_top"))
+                        & (F.col(BATCH_COL) == F.col("_newest"))).drop("_top", "_newest")
+    return kept if keep_batch else kept.drop(BATCH_COL)
 
 
 def current_latest(spark: SparkSession, log_root: str) -> DataFrame:
@@ -109,3 +111,15 @@ def write_current_extract(spark: SparkSession, log_root: str, table_root: str) -
     """Save the current extract as a new version of the extract table and read it back."""
     path = versioned.write_version(current_extract(spark, log_root), table_root)
     return spark.read.schema(schemas.EXTRACT).parquet(path)
+
+
+def compact_latest(spark: SparkSession, log_root: str) -> str | None:
+    """Snapshot the latest-sale change log so later reads skip the batches before it."""
+    return changelog.compact(spark, log_root, GROUP_SCHEMA,
+                             lambda log: resolve_latest(log, keep_batch=True))
+
+
+def compact_extract(spark: SparkSession, log_root: str) -> str | None:
+    """Snapshot the extract change log so later reads skip the batches before it."""
+    return changelog.compact(spark, log_root, schemas.EXTRACT,
+                             lambda log: resolve_latest(log, keep_batch=True))

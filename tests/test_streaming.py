@@ -43,6 +43,9 @@ def test_latest_stream_resumes_without_loss_or_repeats(spark):
     feed, log, ckpt = f"{root}/feed", f"{root}/log", f"{root}/ckpt"
     _feed(spark, feed, BATCHES[:2])
     latest.run_latest(_stream(spark, feed), log, ckpt)
+    assert sorted(tuple(r) for r in latest.current_latest(spark, log).collect()) == \
+        _expected(spark, BATCHES[:2])
+    assert latest.compact_latest(spark, log) is not None
     assert sorted(tuple(r) for r in latest.current_latest(spark, log).collect()) == \
         _expected(spark, BATCHES[:2])
     spark.createDataFrame(BATCHES[2], schemas.PREDICTIONS).coalesce(1).write.parquet(f"{feed}/b=002")
