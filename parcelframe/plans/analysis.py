@@ -144,7 +144,7 @@ def _clusters(spark: SparkSession, source_dir: str):
     path = model_ready_path(spark, source_dir)
     df = model_ready(spark, source_dir)
     scaled, feats = _scaled_clustering(df)
-    root = job_path(spark, "kmeans", source_key(source_dir), path.rstrip("/").rsplit("/", 1)[-1])
+    root = job_path(spark, "kmeans", source_key(spark, source_dir), path.rstrip("/").rsplit("/", 1)[-1])
     saved = versioned.read_latest(spark, root)
     if saved is not None:
         fit = KMeansFit.from_rows(feats, [tuple(r) for r in saved.orderBy("cluster").collect()])
@@ -231,7 +231,7 @@ def score_chosen_model(spark: SparkSession, source_dir: str) -> DataFrame:
     df, fit = _chosen(spark, source_dir)
     scored = df.select("parcelid", "split", TARGET, fit.prediction().alias("prediction"))
     scored = scored.withColumn("residual", F.col(TARGET) - F.col("prediction"))
-    path = versioned.write_version(scored, job_path(spark, "scored", source_key(source_dir)))
+    path = versioned.write_version(scored, job_path(spark, "scored", source_key(spark, source_dir)))
     return spark.read.parquet(path)
 
 

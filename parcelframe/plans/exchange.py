@@ -14,7 +14,7 @@ from parcelframe.sources import csv, jdbc, versioned
 
 
 def export_root(spark: SparkSession, source_dir: str) -> str:
-    return job_path(spark, "extract-csv", source_key(source_dir))
+    return job_path(spark, "extract-csv", source_key(spark, source_dir))
 
 
 def export_extract(spark: SparkSession, source_dir: str) -> str:

@@ -12,11 +12,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe import config, schemas
+from parcelframe import __version__, config, schemas
 from parcelframe.operators import joins, profile
 from parcelframe.operators.small import broadcast_if_small
 from parcelframe.plans.extract_sql import EXTRACT_LISTED_SQL
-from parcelframe.session import job_path
+from parcelframe.session import file_fingerprint, job_path
 from parcelframe.sources import versioned
 from parcelframe.sources.tables import Sources, read_source, read_sources
 
@@ -52,9 +52,18 @@ def extract_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_extract(read_sources(spark, source_dir, nan_as_null=True))
 
 
-def source_key(source_dir: str) -> str:
-    """Stable folder name for outputs derived from one source folder."""
-    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def source_key(spark: SparkSession, source_dir: str) -> str:
+    """Folder name for outputs derived from one source folder.
+
+    It fingerprints the folder path, the library version and the name, size
+    and modification time of every source table, so a saved extract or
+    model-ready table is only reused while its inputs and the code that built
+    it are unchanged.
+    """
+    parts = [source_dir.rstrip("/"), __version__]
+    for name in schemas.SOURCE_SCHEMAS:
+        parts.append(f"{name}:{file_fingerprint(spark, f'{source_dir}/{name}.parquet')}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
 def write_extract(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
@@ -73,7 +82,7 @@ def listed(extract: DataFrame) -> DataFrame:
 
 def acquire_parcel_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the extract, write it as the extract table and return its listed columns."""
-    root = job_path(spark, "extract", source_key(source_dir))
+    root = job_path(spark, "extract", source_key(spark, source_dir))
     return listed(write_extract(spark, extract_frame(spark, source_dir), root))
 
 
@@ -83,7 +92,7 @@ def cached_extract(spark: SparkSession, source_dir: str, root: str | None = None
     A copy counts only when its write committed; a folder left by a stopped
     run is ignored.  A hit reads no source table.
     """
-    root = root or job_path(spark, "extract-cache", source_key(source_dir))
+    root = root or job_path(spark, "extract-cache", source_key(spark, source_dir))
     hit = versioned.read_latest(spark, root, schemas.EXTRACT)
     if hit is not None:
         return hit

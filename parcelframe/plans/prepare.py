@@ -114,7 +114,7 @@ def model_ready_path(spark: SparkSession, source_dir: str, rebuild: bool = False
     its three partition folders.  ``rebuild`` writes a new version that
     replaces the old one for every later reader.
     """
-    root = job_path(spark, "model-ready", source_key(source_dir))
+    root = job_path(spark, "model-ready", source_key(spark, source_dir))
     if not rebuild:
         hit = versioned.latest_complete(spark, root)
         if hit is not None:
@@ -204,7 +204,7 @@ def drop_sparse_columns(spark: SparkSession, source_dir: str,
     """Which parcels columns reach the present share; writes the narrowed table."""
     p = _parcels(spark, source_dir)
     narrowed, shares = missing.drop_sparse_columns(p, threshold)
-    versioned.write_version(narrowed, job_path(spark, "sparse-columns", source_key(source_dir)))
+    versioned.write_version(narrowed, job_path(spark, "sparse-columns", source_key(spark, source_dir)))
     rows = [(c, s, s is not None and s >= threshold) for c, s in shares.items()]
     return spark.createDataFrame(rows, "column_name string, present_share double, kept boolean")
 
@@ -224,7 +224,7 @@ def prune_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     narrowed, _ = missing.drop_sparse_columns(p, config.COLUMN_PRESENT_SHARE)
     kept = narrowed.columns
     pruned = missing.drop_sparse_rows(narrowed, config.ROW_PRESENT_SHARE, kept)
-    versioned.write_version(pruned, job_path(spark, "pruned", source_key(source_dir)))
+    versioned.write_version(pruned, job_path(spark, "pruned", source_key(spark, source_dir)))
     return pruned.select("id", F.lit(len(kept)).cast("int").alias("num_kept_columns"),
                          missing.row_present_share(pruned, kept).alias("present_share"))
 
@@ -275,7 +275,7 @@ def impute_city_from_zip(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_zip_city_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """The train zip-to-city mapping; written for reuse on new rows."""
     mapping = _city_fill(_split_parcels(spark, source_dir)).mapping
-    path = versioned.write_version(mapping, job_path(spark, "zip-city", source_key(source_dir)))
+    path = versioned.write_version(mapping, job_path(spark, "zip-city", source_key(spark, source_dir)))
     return spark.read.parquet(path).select("zips", "most_regionid", "num_rows")
 
 

@@ -56,10 +56,8 @@ def work_dir(spark: SparkSession) -> str:
         return str(jdir.get()).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    path = tempfile.mkdtemp(prefix="parcelframe-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelframe-"))
+    return str(sc._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
@@ -84,6 +82,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Total size and newest modification time of the files below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return "missing"
+    files = fs.listFiles(hpath, True)
+    size, newest, count = 0, 0, 0
+    while files.hasNext():
+        st = files.next()
+        size += st.getLen()
+        newest = max(newest, st.getModificationTime())
+        count += 1
+    return f"{count}-{size}-{newest}"
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it is absent)."""
     fs, hpath = _fs_and_path(spark, path)
