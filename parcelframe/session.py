@@ -97,6 +97,15 @@ def file_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{count}-{size}-{newest}"
 
 
+def files_size(spark: SparkSession, paths) -> int:
+    """Total bytes of the given files."""
+    total = 0
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        total += fs.getFileStatus(hpath).getLen()
+    return total
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it is absent)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -15,12 +15,16 @@ stream resumes without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelframe import schemas
+from parcelframe.operators.small import collect_if_small
 from parcelframe.plans.extract import build_extract
+from parcelframe.session import files_size
 from parcelframe.sources import versioned
 from parcelframe.sources.tables import Sources
 from parcelframe.streaming import changelog
@@ -77,27 +81,57 @@ def current_latest(spark: SparkSession, log_root: str) -> DataFrame:
         F.col("r.id").alias("id"), "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate")
 
 
+# The saved static side gets one hash bucket of parcels per this many input
+# bytes (at most MAX_BUCKETS); a micro-batch reads only the buckets of the
+# parcels it changed.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+
+
+def parcel_bucket(buckets: int, col: str = "parcelid") -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def static_side(static: Sources) -> DataFrame:
     """Geolocated parcels with their seven descriptions: the part of the extract
     that does not change as sales arrive."""
     return build_extract(Sources(static.parcels, None, static.lookups), sales=False)
 
 
+def bucket_count(spark: SparkSession, parcels: DataFrame) -> int:
+    size = files_size(spark, parcels.inputFiles())
+    return int(min(MAX_BUCKETS, max(1, math.ceil(size / BYTES_PER_BUCKET))))
+
+
 def run_extract(stream: DataFrame, static: Sources, log_root: str, checkpoint: str,
-                static_root: str) -> None:
+                static_root: str, buckets: int | None = None) -> None:
     """Keep the geolocated extract current.
 
-    The static side is saved once; each micro-batch joins only its changed
-    (parcel, date) groups to it and logs the resulting extract rows.
+    The static side is saved once, partitioned by a hash bucket of the parcel.
+    Each micro-batch (its size bounded by the stream's trigger settings) is
+    checked for size; a small one is broadcast and reads only the buckets of
+    its parcels, a larger one is joined by shuffle.  The resulting extract
+    rows are logged.
     """
     spark = stream.sparkSession
-    side = spark.read.parquet(versioned.write_version(static_side(static), static_root))
+    buckets = buckets or bucket_count(spark, static.parcels)
+    side_df = static_side(static).withColumn("_bucket", parcel_bucket(buckets))
+    side = spark.read.parquet(versioned.write_version(side_df, static_root, partition_by=("_bucket",)))
     order = schemas.EXTRACT.fieldNames()
 
     def sink(groups: DataFrame, batch_id: int) -> None:
         sales = groups.select("parcelid", "transactiondate", F.explode("rows").alias("r")).select(
-            "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate")
-        changelog.write_batch(side.join(sales, "parcelid", "inner").select(*order), log_root, batch_id)
+            "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate",
+            parcel_bucket(buckets).alias("_bucket"))
+        rows = collect_if_small(sales)
+        if rows is None:
+            joined = side.join(sales, ["_bucket", "parcelid"], "inner")
+        else:
+            touched = sorted({r["_bucket"] for r in rows})
+            part = side if len(touched) == buckets else side.where(F.col("_bucket").isin(touched))
+            small = F.broadcast(spark.createDataFrame(rows, sales.schema))
+            joined = part.join(small, ["_bucket", "parcelid"], "inner")
+        changelog.write_batch(joined.select(*order), log_root, batch_id)
 
     _start(date_groups(stream), sink, checkpoint)
 

@@ -77,3 +77,23 @@ def test_upsert_is_idempotent(spark):
     again = spark.createDataFrame(BATCHES[1], schemas.PREDICTIONS)
     assert not upsert.merge_batch(spark, root, again, "b1")
     assert sorted(tuple(r) for r in upsert.current(spark, root).collect()) == _expected(spark, BATCHES)
+
+
+def test_extract_stream_with_buckets_equals_batch_extract(spark, odd):
+    from parcelframe.plans.extract import extract_frame
+    from parcelframe.sources.tables import read_source, read_sources
+
+    root = tempfile.mkdtemp(prefix="parcelframe-xstream-")
+    preds = read_source(spark, odd, "predictions")
+    lo, hi = preds.agg(F.min("id"), F.max("id")).first()
+    edges = [lo, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi + 1]
+    for i in range(3):  # three files of ascending id ranges, covering every row
+        preds.where((F.col("id") >= edges[i]) & (F.col("id") < edges[i + 1])).coalesce(1) \
+            .write.parquet(f"{root}/feed/b={i:03d}")
+    static = read_sources(spark, odd, nan_as_null=True)
+    latest.run_extract(_stream(spark, f"{root}/feed"), static, f"{root}/log", f"{root}/ckpt",
+                       f"{root}/static", buckets=8)
+    got = latest.current_extract(spark, f"{root}/log")
+    want = extract_frame(spark, odd)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
