@@ -224,9 +224,10 @@ def prune_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     narrowed, _ = missing.drop_sparse_columns(p, config.COLUMN_PRESENT_SHARE)
     kept = narrowed.columns
     pruned = missing.drop_sparse_rows(narrowed, config.ROW_PRESENT_SHARE, kept)
-    versioned.write_version(pruned, job_path(spark, "pruned", source_key(spark, source_dir)))
-    return pruned.select("id", F.lit(len(kept)).cast("int").alias("num_kept_columns"),
-                         missing.row_present_share(pruned, kept).alias("present_share"))
+    path = versioned.write_version(pruned, job_path(spark, "pruned", source_key(spark, source_dir)))
+    saved = spark.read.parquet(path)
+    return saved.select("id", F.lit(len(kept)).cast("int").alias("num_kept_columns"),
+                        missing.row_present_share(saved, kept).alias("present_share"))
 
 
 def drop_incomplete_rows(spark: SparkSession, source_dir: str) -> DataFrame:
