@@ -108,10 +108,11 @@ def run_extract(stream: DataFrame, static: Sources, log_root: str, checkpoint: s
     """Keep the geolocated extract current.
 
     The static side is saved once, partitioned by a hash bucket of the parcel.
-    Each micro-batch (its size bounded by the stream's trigger settings) is
-    checked for size; a small one is broadcast and reads only the buckets of
-    its parcels, a larger one is joined by shuffle.  The resulting extract
-    rows are logged.
+    With several buckets, each micro-batch (its size bounded by the stream's
+    trigger settings) is checked for size; a small one is broadcast and reads
+    only the buckets of its parcels, a larger one is joined by shuffle.  With
+    one bucket the batch is joined directly.  The resulting extract rows are
+    logged.
     """
     spark = stream.sparkSession
     buckets = buckets or bucket_count(spark, static.parcels)
@@ -123,7 +124,7 @@ def run_extract(stream: DataFrame, static: Sources, log_root: str, checkpoint: s
         sales = groups.select("parcelid", "transactiondate", F.explode("rows").alias("r")).select(
             "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate",
             parcel_bucket(buckets).alias("_bucket"))
-        rows = collect_if_small(sales)
+        rows = collect_if_small(sales) if buckets > 1 else None
         if rows is None:
             joined = side.join(sales, ["_bucket", "parcelid"], "inner")
         else:
