@@ -7,7 +7,9 @@ the profiling and preparation jobs.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +54,26 @@ def extract_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_extract(read_sources(spark, source_dir, nan_as_null=True))
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of the package's Python sources."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def source_key(spark: SparkSession, source_dir: str) -> str:
     """Folder name for outputs derived from one source folder.
 
-    It fingerprints the folder path, the library version and the name, size
-    and modification time of every source table, so a saved extract or
-    model-ready table is only reused while its inputs and the code that built
-    it are unchanged.
+    It fingerprints the folder path, the library version and source code, and
+    the name, size and modification time of every source table, so a saved
+    extract or model-ready table is only reused while its inputs and the code
+    that built it are unchanged.
     """
-    parts = [source_dir.rstrip("/"), __version__]
+    parts = [source_dir.rstrip("/"), __version__, code_fingerprint()]
     for name in schemas.SOURCE_SCHEMAS:
         parts.append(f"{name}:{file_fingerprint(spark, f'{source_dir}/{name}.parquet')}")
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
