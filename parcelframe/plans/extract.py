@@ -65,17 +65,18 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
-def source_key(spark: SparkSession, source_dir: str) -> str:
+def source_key(spark: SparkSession, source_dir: str, data: bool = True) -> str:
     """Folder name for outputs derived from one source folder.
 
-    It fingerprints the folder path, the library version and source code, and
-    the name, size and modification time of every source table, so a saved
-    extract or model-ready table is only reused while its inputs and the code
-    that built it are unchanged.
+    It fingerprints the folder path and the library version and source code,
+    and with ``data`` also the name, size and modification time of every
+    source table, so a saved table is only reused while the code that built
+    it, and its inputs, are unchanged.
     """
     parts = [source_dir.rstrip("/"), __version__, code_fingerprint()]
-    for name in schemas.SOURCE_SCHEMAS:
-        parts.append(f"{name}:{file_fingerprint(spark, f'{source_dir}/{name}.parquet')}")
+    if data:
+        for name in schemas.SOURCE_SCHEMAS:
+            parts.append(f"{name}:{file_fingerprint(spark, f'{source_dir}/{name}.parquet')}")
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
@@ -99,14 +100,17 @@ def acquire_parcel_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return listed(write_extract(spark, extract_frame(spark, source_dir), root))
 
 
-def cached_extract(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def cached_extract(spark: SparkSession, source_dir: str, root: str | None = None,
+                   refresh: bool = False) -> DataFrame:
     """The full extract from its newest complete saved copy, built and saved on a miss.
 
     A copy counts only when its write committed; a folder left by a stopped
-    run is ignored.  A hit reads no source table.
+    run is ignored.  The copy never expires: a hit touches no source table,
+    even when the sources changed or are gone.  ``refresh`` builds and saves a
+    new copy, which replaces the old one for every later reader.
     """
-    root = root or job_path(spark, "extract-cache", source_key(spark, source_dir))
-    hit = versioned.read_latest(spark, root, schemas.EXTRACT)
+    root = root or job_path(spark, "extract-cache", source_key(spark, source_dir, data=False))
+    hit = None if refresh else versioned.read_latest(spark, root, schemas.EXTRACT)
     if hit is not None:
         return hit
     return write_extract(spark, extract_frame(spark, source_dir), root)

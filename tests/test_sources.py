@@ -56,6 +56,14 @@ def test_incomplete_version_is_ignored(spark):
     assert path_exists(spark, first) and second > first
 
 
+def test_cached_extract_refresh_writes_a_new_copy(spark, sf001):
+    root = _scratch() + "/cache"
+    first = versioned.write_version(spark.range(1), root)
+    built = extract.cached_extract(spark, sf001, root=root, refresh=True)
+    assert versioned.latest_complete(spark, root) > first
+    assert built.count() == extract.extract_frame(spark, sf001).count()
+
+
 def test_cached_extract_hit_reads_no_sources(spark, sf001):
     root = _scratch() + "/cache"
     built = extract.cached_extract(spark, sf001, root=root)
