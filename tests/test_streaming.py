@@ -97,3 +97,25 @@ def test_extract_stream_with_buckets_equals_batch_extract(spark, odd):
     want = extract_frame(spark, odd)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_monthly_resumes_and_updates_months_with_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="parcelframe-monthly-resume-")
+    parcels = spark.createDataFrame([(1, 1, 9101), (2, 2, 9103), (3, 3, 9105)],
+                                    "id long, parcelid long, fips long")
+    county = monthly.county_by_parcel(parcels)
+    _feed(spark, f"{root}/feed", BATCHES[:2])
+    monthly.run_monthly(_stream(spark, f"{root}/feed"), county, f"{root}/state", f"{root}/ckpt")
+    # A late row for January arrives after the stop.
+    late = [(12, 1, 0.25, D(2017, 1, 20))]
+    spark.createDataFrame(late, schemas.PREDICTIONS).coalesce(1).write.parquet(f"{root}/feed/b=009")
+    monthly.run_monthly(_stream(spark, f"{root}/feed"), county, f"{root}/state", f"{root}/ckpt")
+    got = {(r["fips"], r["month"]): r["num_sales"] for r in monthly.current_monthly(spark, f"{root}/state").collect()}
+    rows = [r for b in BATCHES[:2] for r in b] + late
+    want = {}
+    fips = {1: 9101, 2: 9103, 3: 9105}
+    for _, pid, _, d in rows:
+        if d is not None:
+            key = (fips.get(pid), D(d.year, d.month, 1))
+            want[key] = want.get(key, 0) + 1
+    assert got == want
