@@ -73,3 +73,28 @@ def test_no_python_over_rows_and_no_global_window(spark, sf001, job):
             pytest.fail("window directly over a scan without partitioning: " + line)
         if "Exchange SinglePartition" in line and "Window" in line:
             pytest.fail("unpartitioned window: " + line)
+
+
+@pytest.mark.parametrize("job,pushed,columns", [
+    (extract.geolocated_parcels, ["IsNotNull(latitude)", "IsNotNull(longitude)"], None),
+    (extract.parcels_missing_city, ["IsNull(regionidcity)"],
+     {"id", "parcelid", "censustractandblock", "regionidcity", "regionidzip"}),
+    (extract.exclude_zip, ["Not(EqualNullSafe(regionidzip,74417))"], {"id", "parcelid", "regionidzip"}),
+    (profiling.zip_counts_missing_city, ["IsNull(regionidcity)", "IsNotNull(regionidzip)"],
+     {"regionidcity", "regionidzip"}),
+])
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf001, job, pushed, columns):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    for f in pushed:
+        assert f in scan
+    if columns is not None:
+        schema = scan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+        assert {field.split(":")[0] for field in schema.split(",")} == columns
+
+
+def test_latest_sale_limits_before_the_shuffle(spark, sf001):
+    plan = extract.latest_prediction_per_parcel(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+    assert plan.count("Exchange hashpartitioning(parcelid") == 1
