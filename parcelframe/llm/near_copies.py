@@ -5,10 +5,8 @@
    its earliest point.  Two texts agree in a register with a probability equal to the
    similarity of their 5-gram multisets.
 2. Exact copies fold into the copy with the smallest id.
-3. Registers are joined in bands.  Within a bucket of equal bands every text is compared
-   with the bucket's first one, not with all others.  What is then still apart in a
-   bucket is compared with the most similar member of each other group, until no group
-   grows.
+3. Registers are joined in bands; ``links_in_buckets`` chooses what to compare among
+   texts with an equal band.
 4. Compared pairs count as linked if their 5-grams overlap enough, and linked texts form
    a class.
 """
@@ -23,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions.columns import quoted
-from parcelframe.llm.components import components, saved
+from parcelframe.llm.components import components, links_in_buckets, saved
 from parcelframe.llm.text import (DOC_BITS, Powers, annotate, buffers, mix64, owner, plain_word_codes,
                                   run_hashes, slices, windows)
 
@@ -31,7 +29,7 @@ WORDS = 5
 SIMILARITY = 0.8
 REGISTERS = 96
 BAND = 4  # registers a band; texts at the threshold share one with probability 0.999997
-LIKELY = 0.65  # share of equal registers below which a pair at the threshold is improbable (1e-3)
+LIKELY = 0.82  # share of equal register bits (half of the bits of unequal registers agree)
 
 HASH_BITS = np.uint64(64 - DOC_BITS)
 
@@ -191,55 +189,15 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     copies = wordy.join(folded.select("whole", "other", F.col("id").alias("one")), ["whole", "other"]) \
         .where("id != one").select(F.col("id").alias("a"), F.col("one").alias("b"))
 
-    members = folded.select("id", "marks", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(buckets, "band"))
     texts = documents.select(quoted(doc_id).cast("long").alias("id"), quoted(text).cast("string").alias("text"))
-    pairs = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(similar_pairs(pairs, texts, least))
-    while True:
-        groups = saved(components(links))
-        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "band", "id", "marks", F.coalesce("component", "id").alias("component"))
-        apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low != high").select("band")
-        placed = placed.join(apart, "band")
-        more = saved(similar_pairs(closest_elsewhere(placed), texts, least))
-        if more.isEmpty():
-            break
-        links = links.union(more)
+    links = links_in_buckets(folded.select("id", "marks", F.explode("bands").alias("band")),
+                             lambda pairs: similar_pairs(pairs, texts, least), LIKELY)
     every = components(links.union(copies))
     return signed.groupBy("id").agg(F.max("n_words").alias("n_words")).join(
         every.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id"), "n_words")
 
 
-def closest_elsewhere(placed: DataFrame) -> DataFrame:
-    """For each text and each other group in its buckets, the member with most equal registers."""
-
-    def work(table: pa.Table) -> pa.Table:
-        ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        order = np.argsort(groups, kind="stable")
-        ids, groups, marks = ids[order], groups[order], marks[order]
-        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-        out = []
-        for i in range(starts[1], len(ids)):  # each text against the groups before its own
-            same = (marks[:np.searchsorted(groups, groups[i])] == marks[i]).mean(1)
-            for a, b in zip(starts, np.append(starts[1:], len(ids))):
-                if b > len(same):
-                    break
-                best = a + int(same[a:b].argmax())
-                if same[best] >= LIKELY:
-                    out.append((ids[best], ids[i], groups[a], float(same[best])))
-        a, b, group, same = zip(*out) if out else ((), (), (), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
-                         "other": pa.array(group, pa.int64()), "same": pa.array(same, pa.float64())})
-
-    found = placed.groupBy("band").applyInArrow(work, "a long, b long, other long, same double")
-    return found.groupBy("b", "other").agg(F.max_by("a", F.struct("same", "a")).alias("a")).select("a", "b").distinct()
-
-
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents, unchanged, without those that are near copies of one with a smaller id.
 
