@@ -352,9 +352,12 @@ def decode(encoded: DataFrame, model: bytes, keep: list[str], ids: str = "ids")
     return annotate(encoded, ids, keep, "text string", make)
 
 
-def document_pieces(documents: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, n_pieces, ids, and whether the ids decode to the very text, for every document."""
-    with open(model_path, "rb") as file:
+def document_pieces(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """doc_id, n_pieces, ids, and whether the ids decode to the very text, for every document.
+
+    Without a path, the vocabulary is the one in the folder that TOKENIZER_DIR names.
+    """
+    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     rows = encode(documents, model, ["doc_id", "text"])
     back = decode(rows.select("document", F.col("found.ids").alias("ids")), model, ["document", "ids"])
@@ -362,7 +365,6 @@ def document_pieces(documents: DataFrame, model_path: str) -> DataFrame:
                        (F.coalesce("document.document.text", F.lit("")) == F.col("found.text")).alias("exact"))
 
 
-def piece_ids(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """The pieces of every document, by default those of the vocabulary in TOKENIZER_DIR."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return document_pieces(spark.read.parquet(f"{source_dir}/documents.parquet"), path)
+def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pieces of every document of the table."""
+    return document_pieces(spark.read.parquet(f"{source_dir}/documents.parquet"))
