@@ -27,6 +27,7 @@ from parcelframe.llm.text import BASE, annotate, buffers, byte_codes, list_array
 LENGTH = 100  # bytes of a repeated string
 GRAM = 32  # a power of two
 MOST_STRINGS = 1 << 16  # of a block, so that a monotonous text makes several blocks
+COUNT_BITS = 17
 SHARD = 1 << 20  # bytes of blocks sorted together
 PLACE = np.uint64(21)  # bits of a place in a shard, which is at most SHARD plus one block
 
@@ -47,7 +48,7 @@ def least_hashes(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def blocks():
-    """Blocks of each text: first byte, number of strings, least hash, whether it can repeat in itself."""
+    """Blocks of each text: place (see ``unpacked``), least hash, whether it can repeat in itself."""
     codes = byte_codes(b"")
 
     def part(data, offsets):
@@ -84,13 +85,19 @@ def blocks():
         parts = [part(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                  for a, b in slices(offsets, 1 << 18)] or [(np.zeros(0, np.int64),) * 5]
         number, *values = (np.concatenate(x) for x in zip(*parts))
+        first, count, hashes, looped = values
         return [list_array(number, pa.StructArray.from_arrays(
-            [pa.array(values[0], pa.int64()), pa.array(values[1], pa.int32()), pa.array(values[2], pa.int64()),
-             pa.array(values[3].astype(bool))], ["first", "strings", "hash", "looped"]))]
+            [pa.array(first << COUNT_BITS | count, pa.int64()), pa.array(hashes, pa.int64()),
+             pa.array(looped.astype(bool))], ["place", "hash", "looped"]))]
 
     return apply
 
 
+def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and number of strings of a block, which travel as one number."""
+    return place >> COUNT_BITS, place & ((1 << COUNT_BITS) - 1)
+
+
 def cut_blocks():
     """The bytes of the blocks named for each text."""
 
@@ -99,14 +106,15 @@ def cut_blocks():
         lists = column.field(1)
         named = lists.flatten()
         size = np.diff(lists.offsets.to_numpy())
-        first = named.field(0).to_numpy() + np.repeat(offsets[:-1], size)
-        length = named.field(1).to_numpy().astype(np.int64) + LENGTH - 1
+        place, count = unpacked(named.field(0).to_numpy())
+        first = place + np.repeat(offsets[:-1], size)
+        length = count + LENGTH - 1
         begin = np.cumsum(length) - length
         raw = data[np.repeat(first - begin, length) + np.arange(length.sum())]
         edge = np.append(begin, length.sum()).astype(np.int32)
         body = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(edge), pa.py_buffer(raw)])
         return [list_array(size, pa.StructArray.from_arrays(
-            [named.field(0), named.field(2), body], ["first", "hash", "bytes"]))]
+            [pa.array(place), named.field(1), body], ["first", "hash", "bytes"]))]
 
     return apply
 
@@ -319,21 +327,20 @@ def remove_repeats(documents: DataFrame, keep: list[str], doc_id: str = "doc_id"
     order, body = quoted(doc_id).cast("long"), F.coalesce(quoted(text).cast("string"), F.lit(""))
     rows = documents.select(F.xxhash64(order, body).alias("row"), order.alias("doc_id"), body.alias("text"),
                             F.struct(*[quoted(c) for c in keep]).alias("document"))
-    found = annotate(rows, "text", ["row"], "blocks array<struct<first:long,strings:int,hash:long,looped:boolean>>", blocks)
+    found = annotate(rows, "text", ["row"], "blocks array<struct<place:long,hash:long,looped:boolean>>", blocks)
     every = found.select("document.row", F.explode("found.blocks").alias("b")).select("row", "b.*")
     shared = every.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1 or looped")
-    named = shared.groupBy("row").agg(F.collect_list(F.struct("first", "strings", "hash")).alias("blocks"))
-    cut = rows.select("row", "doc_id", "text").join(named, "row").select(
-        "row", "doc_id", F.struct("text", "blocks").alias("input"))
-    cut = annotate(cut, "input", ["row", "doc_id"], "blocks array<struct<first:long,hash:long,bytes:binary>>", cut_blocks)
-    cut = cut.select("document.*", F.explode("found.blocks").alias("b")).select("b.hash", "doc_id", "b.first", "row", "b.bytes")
+    named = shared.groupBy("row").agg(F.collect_list(F.struct("place", "hash")).alias("blocks"))
+    # Both joins take the same columns of the documents, so their texts are shuffled once.
+    cut = rows.join(named, "row").select("row", "doc_id", "document", F.struct("text", "blocks").alias("input"))
+    cut = annotate(cut, "input", ["row", "doc_id", "document"], "blocks array<struct<first:long,hash:long,bytes:binary>>", cut_blocks)
+    cut = cut.select("document.row", "document.doc_id", F.explode("found.blocks").alias("b")).select("b.hash", "doc_id", "b.first", "row", "b.bytes")
     ranges = cut.repartition("hash").sortWithinPartitions("hash", "doc_id", "row", "first") \
         .mapInArrow(find_repeats, "row long, first long, after long")
     ranges = ranges.groupBy("row").agg(F.collect_set(F.struct("first", "after")).alias("ranges"))
-    left = rows.select("row", "text", "document").join(ranges, "row", "left").select(
-        "document", F.struct("text", F.coalesce("ranges", F.array().cast("array<struct<first:long,after:long>>")).alias("ranges"))
+    left = rows.join(ranges, "row", "left").select("doc_id", "document", F.struct("text", F.coalesce("ranges", F.array().cast("array<struct<first:long,after:long>>")).alias("ranges"))
         .alias("input"))
-    return annotate(left, "input", ["document"],
+    return annotate(left, "input", ["doc_id", "document"],
                     "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", without_ranges) \
         .select("document.document", "found")
 
