@@ -42,50 +42,51 @@ def components(links: DataFrame) -> DataFrame:
         stars = saved(smaller.union(least).toDF("node", "up").distinct())
 
 
-def links_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], likely: float) -> DataFrame:
-    """Links (a, b) that connect all similar items of each bucket, without comparing all pairs.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (band, id, marks) of buckets with several ids, and the first id of each."""
+    buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return saved(members.join(buckets, "band").select("band", "id", "marks", "first"))
+
 
-    ``members`` has band (the bucket), id and marks (bytes whose equal bits tell how alike
-    two items are).  ``verify`` returns the pairs (a, b) that are similar.  Every member is
+def groups_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], likely: float) -> DataFrame:
+    """``node`` and ``component`` of the items that are linked through their buckets.
+
+    ``members`` comes from ``shared_buckets``; the equal bits of marks tell how alike two
+    items are.  ``verify`` returns the pairs (a, b) that are similar.  Every member is
     compared with the first of its bucket.  Then, while a bucket still holds several
-    groups, its members are compared with the likeliest member of each other group, if at
-    least the share ``likely`` of the bits agrees; it ends when no group grows.
+    groups, the members outside its largest one are each compared with the likeliest
+    member of the other groups, if at least the share ``likely`` of the bits agrees.  It
+    ends when no group grows, so a bucket costs pairs in proportion to its members.
     """
-    buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = saved(members.join(buckets, "band").select("band", "id", "marks", "first"))
     links = saved(verify(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
     while True:
-        groups = components(links).withColumnRenamed("node", "id")
-        placed = members.join(groups, "id", "left").select(
+        groups = components(links)
+        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", "marks", F.coalesce("component", "id").alias("component"))
         apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low != high").select("band")
         more = saved(verify(likeliest_elsewhere(placed.join(apart, "band"), likely)))
         if more.isEmpty():
-            return links
+            return groups
         links = links.union(more)
 
 
 def likeliest_elsewhere(placed: DataFrame, likely: float) -> DataFrame:
-    """For each item and each group before its own in a bucket, the member with most equal bits."""
+    """In each bucket, for each item outside the largest group, the most alike item of another group."""
 
     def work(table: pa.Table) -> pa.Table:
         ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
         marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        order = np.argsort(groups, kind="stable")
-        ids, groups, marks = ids[order], groups[order], marks[order]
-        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-        bits = 8 * marks.shape[1]
+        names, number, size = np.unique(groups, return_inverse=True, return_counts=True)
+        asking = np.flatnonzero(number != size.argmax())
         found = []
-        for i in range(starts[1], len(ids)):
-            before = starts[:np.searchsorted(starts, i, "right") - 1]
-            same = 1 - np.bitwise_count(marks[:np.searchsorted(groups, groups[i])] ^ marks[i]).sum(1) / bits
-            best = np.maximum.reduceat(same, before)
-            for start, share in zip(before[best >= likely], best[best >= likely]):
-                found.append((ids[start + int((same[start:] == share).argmax())], ids[i], groups[start], share))
-        a, b, other, share = zip(*found) if found else ((),) * 4
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
-                         "other": pa.array(other, pa.int64()), "share": pa.array(share, pa.float64())})
-
-    found = placed.groupBy("band").applyInArrow(work, "a long, b long, other long, share double")
-    return found.groupBy("b", "other").agg(F.max_by("a", F.struct("share", "a")).alias("a")).select("a", "b").distinct()
+        for i in asking:
+            share = 1 - np.bitwise_count(marks ^ marks[i]).sum(1, dtype=np.int64) / (8 * marks.shape[1])
+            share[number == number[i]] = -1
+            best = int(share.argmax())
+            if share[best] >= likely:
+                found.append((min(ids[i], ids[best]), max(ids[i], ids[best])))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return placed.groupBy("band").applyInArrow(work, "a long, b long").distinct()

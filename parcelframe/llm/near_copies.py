@@ -5,7 +5,7 @@
    its earliest point.  Two texts agree in a register with a probability equal to the
    similarity of their 5-gram multisets.
 2. Exact copies fold into the copy with the smallest id.
-3. Registers are joined in bands; ``links_in_buckets`` chooses what to compare among
+3. Registers are joined in bands; ``groups_in_buckets`` chooses what to compare among
    texts with an equal band.
 4. Compared pairs count as linked if their 5-grams overlap enough, and linked texts form
    a class.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions.columns import quoted
-from parcelframe.llm.components import components, links_in_buckets, saved
+from parcelframe.llm.components import groups_in_buckets, saved, shared_buckets
 from parcelframe.llm.text import (DOC_BITS, Powers, annotate, buffers, mix64, owner, plain_word_codes,
                                   run_hashes, slices, windows)
 
@@ -183,19 +183,19 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     share an id are one document.  Letter case and punctuation do not count.
     """
     signed = saved(signatures(documents, doc_id, text).where("id is not null"))
-    wordy = signed.where("n_words > 0")
-    folded = wordy.groupBy("whole", "other").agg(F.min_by(F.struct("id", "bands", "marks"), "id").alias("one"))
+    folded = signed.where("n_words > 0").groupBy("whole", "other").agg(
+        F.min_by(F.struct("id", "bands", "marks"), "id").alias("one"))
     folded = saved(folded.select("whole", "other", "one.*"))
-    copies = wordy.join(folded.select("whole", "other", F.col("id").alias("one")), ["whole", "other"]) \
-        .where("id != one").select(F.col("id").alias("a"), F.col("one").alias("b"))
-
+    members = shared_buckets(folded.select("id", "marks", F.explode("bands").alias("band")))
     texts = documents.select(quoted(doc_id).cast("long").alias("id"), quoted(text).cast("string").alias("text"))
-    links = links_in_buckets(folded.select("id", "marks", F.explode("bands").alias("band")),
-                             lambda pairs: similar_pairs(pairs, texts, least), LIKELY)
-    every = components(links.union(copies))
-    return signed.groupBy("id").agg(F.max("n_words").alias("n_words")).join(
-        every.withColumnRenamed("node", "id"), "id", "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id"), "n_words")
+    # Texts are moved once, by shuffle at any size; only those that share a bucket go on.
+    texts = saved(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
+    groups = groups_in_buckets(members, lambda pairs: similar_pairs(pairs, texts, least), LIKELY)
+    placed = folded.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "whole", "other", F.coalesce("component", "id").alias("class_id"))
+    placed = signed.join(placed, ["whole", "other"], "left")
+    return placed.groupBy(F.col("id").alias("doc_id")).agg(
+        F.min(F.coalesce("class_id", "id")).alias("class_id"), F.max("n_words").alias("n_words"))
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
