@@ -48,7 +48,10 @@ def least_hashes(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def blocks():
-    """Blocks of each text: place (see ``unpacked``), least hash, whether it can repeat in itself."""
+    """Blocks of each text: place (see ``unpacked``) and 48 bits of the least hash.
+
+    A hash only brings equal strings together, so a chance match costs work, not results.
+    """
     codes = byte_codes(b"")
 
     def part(data, offsets):
@@ -87,15 +90,18 @@ def blocks():
         number, *values = (np.concatenate(x) for x in zip(*parts))
         first, count, hashes, looped = values
         return [list_array(number, pa.StructArray.from_arrays(
-            [pa.array(first << COUNT_BITS | count, pa.int64()), pa.array(hashes, pa.int64()),
-             pa.array(looped.astype(bool))], ["place", "hash", "looped"]))]
+            [pa.array((first << COUNT_BITS | count) << 1 | looped, pa.int64()), pa.array(hashes & ~0xFFFF, pa.int64())],
+            ["place", "hash"]))]
 
     return apply
 
 
 def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and number of strings of a block, which travel as one number."""
-    return place >> COUNT_BITS, place & ((1 << COUNT_BITS) - 1)
+    """First byte and number of strings of a block.
+
+    They travel as one number, whose last bit tells that the block can repeat in itself.
+    """
+    return place >> (COUNT_BITS + 1), (place >> 1) & ((1 << COUNT_BITS) - 1)
 
 
 def cut_blocks():
@@ -325,11 +331,13 @@ def remove_repeats(documents: DataFrame, keep: list[str], doc_id: str = "doc_id"
     smallest; a null text is empty.
     """
     order, body = quoted(doc_id).cast("long"), F.coalesce(quoted(text).cast("string"), F.lit(""))
-    rows = documents.select(F.xxhash64(order, body).alias("row"), order.alias("doc_id"), body.alias("text"),
+    # The id and 24 bits of a hash: unique, and shorter in compressed shuffles than a full hash.
+    row = F.shiftleft(F.coalesce(order, F.lit(-1)), 24).bitwiseXOR(F.xxhash64(order, body).bitwiseAND((1 << 24) - 1))
+    rows = documents.select(row.alias("row"), order.alias("doc_id"), body.alias("text"),
                             F.struct(*[quoted(c) for c in keep]).alias("document"))
-    found = annotate(rows, "text", ["row"], "blocks array<struct<place:long,hash:long,looped:boolean>>", blocks)
+    found = annotate(rows, "text", ["row"], "blocks array<struct<place:long,hash:long>>", blocks)
     every = found.select("document.row", F.explode("found.blocks").alias("b")).select("row", "b.*")
-    shared = every.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1 or looped")
+    shared = every.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1 or place % 2 = 1")
     named = shared.groupBy("row").agg(F.collect_list(F.struct("place", "hash")).alias("blocks"))
     # Both joins take the same columns of the documents, so their texts are shuffled once.
     cut = rows.join(named, "row").select("row", "doc_id", "document", F.struct("text", "blocks").alias("input"))
