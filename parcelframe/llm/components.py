@@ -58,14 +58,17 @@ def groups_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     member of the other groups, if at least the share ``likely`` of the bits agrees.  It
     ends when no group grows, so a bucket costs pairs in proportion to its members.
     """
-    links = saved(verify(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
+    tried = saved(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    links = saved(verify(tried))
     while True:
         groups = components(links)
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", "marks", F.coalesce("component", "id").alias("component"))
-        apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low != high").select("band")
-        more = saved(verify(likeliest_elsewhere(placed.join(apart, "band"), likely)))
+        apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")) \
+            .where("low != high and n > 2").select("band")  # two members were compared at the start
+        pairs = saved(likeliest_elsewhere(placed.join(apart, "band"), likely).join(tried, ["a", "b"], "left_anti"))
+        more = saved(verify(pairs))
+        tried = tried.union(pairs)
         if more.isEmpty():
             return groups
         links = links.union(more)
