@@ -23,9 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 100_000
-# Beyond this many degrees of freedom, t is normal to within double precision
-# for any p-value that matters.
-_NORMAL_DF = 1e7
+# Beyond this many degrees of freedom the beta function loses digits, and the
+# expansion of the t distribution in 1/dof has more than it.
+_SERIES_DF = 1e7
 
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
@@ -99,8 +99,12 @@ def t_two_sided(t: float | None, dof: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    if dof > _NORMAL_DF:
-        return math.erfc(abs(t) / math.sqrt(2.0))
+    if dof > _SERIES_DF:
+        t = abs(t)
+        density = math.exp(-t * t / 2.0) / math.sqrt(2.0 * math.pi)
+        first = t * (t**2 + 1) / (4.0 * dof)
+        second = t * (3 * t**6 - 7 * t**4 - 5 * t**2 - 3) / (96.0 * dof**2)
+        return math.erfc(t / math.sqrt(2.0)) + 2.0 * density * (first + second)
     return incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 

@@ -126,22 +126,25 @@ class Moments:
 def _least_squares(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
     """Slopes from the normal equations ``sxx b = sxy``.
 
-    A full-rank system is solved after equilibration (scaling every feature to
-    unit variance), which keeps badly scaled features from costing digits; the
-    solution is the same.  A rank-deficient one takes the minimum-norm
-    solution of the unscaled system.  Constant features get slope 0.
+    Every feature is scaled to unit variance first, so that the rank does not depend on
+    its units.  Where features are collinear, the part of the slopes that no row can tell
+    is taken out in the original units, which gives the solution of least norm.  Constant
+    features get slope 0.
     """
     sd = np.sqrt(np.maximum(np.diag(sxx), 0.0))
     live = sd > 0
     beta = np.zeros(len(sd))
     if not live.any():
         return beta
-    s, r = sd[live], sxx[np.ix_(live, live)]
-    corr = r / np.outer(s, s)
-    if np.linalg.matrix_rank(corr, tol=1e-10) == len(s):
-        beta[live] = np.linalg.solve(corr, sxy[live] / s) / s
-    else:
-        beta[live] = np.linalg.pinv(r, rcond=1e-12, hermitian=True) @ sxy[live]
+    s = sd[live]
+    values, vectors = np.linalg.eigh(sxx[np.ix_(live, live)] / np.outer(s, s))
+    known = values > 1e-10
+    slopes = vectors[:, known] @ ((vectors[:, known].T @ (sxy[live] / s)) / values[known]) / s
+    if not known.all():
+        free = vectors[:, ~known] / s[:, None]
+        free, _ = np.linalg.qr(free / np.linalg.norm(free, axis=0))
+        slopes -= free @ (free.T @ slopes)
+    beta[live] = slopes
     return beta
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe import schemas
-from parcelframe.plans.extract import build_extract, cached_extract, listed, source_key
+from parcelframe.plans.extract import build_extract, current_extract, listed, source_key
 from parcelframe.plans.extract_sql import EXTRACT_LISTED_SQL
 from parcelframe.session import job_path
 from parcelframe.sources import csv, jdbc, versioned
@@ -19,13 +19,16 @@ def export_root(spark: SparkSession, source_dir: str) -> str:
 
 def export_extract(spark: SparkSession, source_dir: str) -> str:
     """Write the full extract as headed CSV files in a new version folder; returns it."""
-    return csv.write_csv(cached_extract(spark, source_dir), export_root(spark, source_dir))
+    return csv.write_csv(current_extract(spark, source_dir), export_root(spark, source_dir))
 
 
 def export_extract_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the extract as CSV and return its listed columns read back from the files."""
     path = export_extract(spark, source_dir)
-    return listed(csv.read_csv(spark, path, schemas.EXTRACT).rows)
+    read = csv.read_csv(spark, path, schemas.EXTRACT)
+    if not read.rejected.isEmpty():
+        raise RuntimeError(f"rows of the export cannot be read back: {path}")
+    return listed(read.rows)
 
 
 def load_extract_csv(spark: SparkSession, source_dir: str) -> DataFrame:

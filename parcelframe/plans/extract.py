@@ -116,6 +116,15 @@ def cached_extract(spark: SparkSession, source_dir: str, root: str | None = None
     return write_extract(spark, extract_frame(spark, source_dir), root)
 
 
+def current_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full extract of the sources as they are now.
+
+    The saved copy is keyed by the sources' fingerprint, so jobs share one build and a
+    changed source leads to a new one.
+    """
+    return cached_extract(spark, source_dir, job_path(spark, "extract", source_key(spark, source_dir)))
+
+
 def cached_parcel_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed columns of the cached extract."""
     return listed(cached_extract(spark, source_dir))

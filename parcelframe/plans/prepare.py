@@ -26,7 +26,7 @@ from parcelframe.operators import features, missing, outliers, profile
 from parcelframe.operators.quantiles import column_quantiles
 from parcelframe.operators.split import add_split
 from parcelframe.operators.split import split_sql as _split_sql
-from parcelframe.plans.extract import cached_extract, source_key
+from parcelframe.plans.extract import current_extract, source_key
 from parcelframe.plans.extract_sql import EXTRACT_SQL as _EXTRACT_SQL
 from parcelframe.plans.extract_sql import PARCELS_CLEAN_SQL as _PC_SQL
 from parcelframe.session import job_path
@@ -121,7 +121,7 @@ def model_ready_path(spark: SparkSession, source_dir: str, rebuild: bool = False
             return hit
     held: list = []
     try:
-        df = build_model_ready(cached_extract(spark, source_dir), keep=held)
+        df = build_model_ready(current_extract(spark, source_dir), keep=held)
         return versioned.write_version(df, root, partition_by=("split",))
     finally:
         for frame in held:
@@ -145,7 +145,7 @@ def _read_model_ready(spark: SparkSession, path: str) -> DataFrame:
 
 def prepare_single_family(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned, unsplit single-family table."""
-    return prepare(cached_extract(spark, source_dir))
+    return prepare(current_extract(spark, source_dir))
 
 
 def wrangle_model_ready(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def rank_columns_by_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fill_constants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract heating descriptions filled with 'None' and hot-tub flags with 0."""
-    ex = cached_extract(spark, source_dir)
+    ex = current_extract(spark, source_dir)
     filled = missing.fill_constants(ex, {"heatingorsystemdesc": "None", "hashottuborspa": 0})
     return filled.select("id", "heatingorsystemdesc", "hashottuborspa")
 

@@ -1,7 +1,7 @@
 """Profiling jobs over the parcels table and the extract.
 
 Extract profiles read the saved extract of the source folder (built once,
-see ``plans.extract.cached_extract``), so each profile scans one table
+see ``plans.extract.current_extract``), so each profile scans one table
 instead of re-running the latest-sale selection and the lookup joins.
 """
 
@@ -15,7 +15,7 @@ from parcelframe.functions.columns import is_missing
 from parcelframe.operators import outliers, profile
 from parcelframe.operators.quantiles import column_quantiles, exact_quantiles
 from parcelframe.operators.small import broadcast_if_small
-from parcelframe.plans.extract import cached_extract, latest_predictions
+from parcelframe.plans.extract import current_extract, latest_predictions
 from parcelframe.plans.extract_sql import with_extract
 from parcelframe.sources.tables import read_source, read_sources
 
@@ -25,44 +25,44 @@ from parcelframe.sources.tables import read_source, read_sources
 
 def summarize_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract column: type, non-missing count, shape and numeric statistics."""
-    return profile.summarize(cached_extract(spark, source_dir))
+    return profile.summarize(current_extract(spark, source_dir))
 
 
 def row_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many extract rows miss each number of columns."""
-    return profile.row_null_profile(cached_extract(spark, source_dir))
+    return profile.row_null_profile(current_extract(spark, source_dir))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing count and share of each extract column, in column order."""
-    return profile.column_null_profile(cached_extract(spark, source_dir))
+    return profile.column_null_profile(current_extract(spark, source_dir))
 
 
 def extract_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and column counts of the extract."""
-    return profile.table_shape(cached_extract(spark, source_dir))
+    return profile.table_shape(current_extract(spark, source_dir))
 
 
 def land_use_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land-use description frequencies among one-unit extract rows, largest first."""
-    ex = cached_extract(spark, source_dir)
+    ex = current_extract(spark, source_dir)
     return profile.value_counts(ex, "propertylandusedesc", where=F.col("unitcnt") == 1)
 
 
 def distinct_heating_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct heating descriptions of the extract, NULL included."""
-    return profile.distinct_values(cached_extract(spark, source_dir), "heatingorsystemdesc")
+    return profile.distinct_values(current_extract(spark, source_dir), "heatingorsystemdesc")
 
 
 def fireplace_flag_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percentage of extract rows where 'flag is 1' agrees with 'count is missing'."""
-    ex = cached_extract(spark, source_dir)
+    ex = current_extract(spark, source_dir)
     return profile.predicate_agreement(ex, F.col("fireplaceflag") == 1, F.col("fireplacecnt").isNull())
 
 
 def target_by_land_use_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales count and logerror statistics per land-use description and sale month."""
-    ex = cached_extract(spark, source_dir).select(
+    ex = current_extract(spark, source_dir).select(
         "propertylandusedesc", F.trunc("transactiondate", "month").alias("month"), "logerror")
     keys = ["propertylandusedesc", "month"]
     stats = ex.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_rows"),
@@ -357,7 +357,7 @@ def county_month_outlier_rates(spark: SparkSession, source_dir: str) -> DataFram
     when any of its present measures lies above its fence.  Shows whether
     trimming outliers would remove some counties or months more than others.
     """
-    ex = cached_extract(spark, source_dir)
+    ex = current_extract(spark, source_dir)
     fences = outliers.fit_fences(ex, config.KEY_MEASURES, config.OUTLIER_K)
     above = None
     for c, f in fences.items():

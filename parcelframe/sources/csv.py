@@ -55,9 +55,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
     raw = (spark.read.format("csv").options(**_COMMON)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("enforceSchema", "false")
+           .option("multiLine", "true")  # quoted text may hold line breaks
            .schema(with_corrupt).load(path))
-    good = nans_to_nulls(raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT))
-    bad = raw.where(F.col(CORRUPT).isNotNull())
+    # Spark parses only the columns that a query uses; this one uses all, so that a bad
+    # cell rejects its row whatever is selected afterwards.
+    every = F.size(F.array(*[F.col(f"`{f.name}`").cast("string") for f in schema.fields])) == len(schema.fields)
+    good = nans_to_nulls(raw.where(F.col(CORRUPT).isNull() & every).drop(CORRUPT))
+    bad = raw.where(F.col(CORRUPT).isNotNull() & every)
     return CsvRead(good, bad)
 
 
