@@ -79,20 +79,20 @@ class Vocabulary:
     def paths(self, text: str, start: int, before: str) -> list[int]:
         """Length of the last piece of the only path from ``start`` to each place; 0 without one."""
         last = [0] * (len(text) + 1)
+        ending: list[str | None] = [None] * (len(text) + 1)
+        ending[start] = before
+        ids, allowed = self.ids, self.allowed
         for end in range(start + 1, len(text) + 1):
             for begin in range(max(start, end - self.longest), end):
-                piece = text[begin:end]
-                if end - begin > 1 and piece not in self.ids:
-                    continue
-                if begin == start:
-                    known = before
-                elif last[begin]:
-                    known = text[begin - last[begin]:begin]
-                else:
+                known = ending[begin]
+                if known is None:
                     continue
-                if self.follows(known, piece):
-                    last[end] = end - begin
-                    break
+                piece = text[begin:end]
+                if piece in ids or end - begin == 1:
+                    fits = allowed.get((known, piece))
+                    if fits if fits is not None else self.follows(known, piece):
+                        last[end], ending[end] = end - begin, piece
+                        break
         return last
 
     def back(self, text: str, last: list[int], start: int, end: int) -> list[int]:
