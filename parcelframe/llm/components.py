@@ -42,10 +42,16 @@ def components(links: DataFrame) -> DataFrame:
         stars = saved(smaller.union(least).toDF("node", "up").distinct())
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows (band, id, marks) of buckets with several ids, and the first id of each."""
+def shared_buckets(items: DataFrame) -> DataFrame:
+    """The rows (band, id, marks) of buckets with several ids, and the first id of each.
+
+    ``items`` has an id, its marks and its list of bands.  The marks join only the rows
+    that are left, so the two shuffles of all rows move ids and bands alone.
+    """
+    members = items.select("id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return saved(members.join(buckets, "band").select("band", "id", "marks", "first"))
+    shared = members.join(buckets, "band").select("band", "id", "first")
+    return saved(shared.join(items.select("id", "marks"), "id").select("band", "id", "marks", "first"))
 
 
 def groups_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], likely: float) -> DataFrame:

@@ -186,7 +186,7 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     folded = signed.where("n_words > 0").groupBy("whole", "other").agg(
         F.min_by(F.struct("id", "bands", "marks"), "id").alias("one"))
     folded = saved(folded.select("whole", "other", "one.*"))
-    members = shared_buckets(folded.select("id", "marks", F.explode("bands").alias("band")))
+    members = shared_buckets(folded)
     texts = documents.select(quoted(doc_id).cast("long").alias("id"), quoted(text).cast("string").alias("text"))
     # Texts are moved once, by shuffle at any size; only those that share a bucket go on.
     texts = saved(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
