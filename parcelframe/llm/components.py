@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.session import work_dir
@@ -18,6 +18,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished rounds.
+
+    It does so when the driver collects its garbage, which a loop of small jobs seldom
+    causes; the files would pile up on the executors' disks until the end.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links (a, b).
 
@@ -31,6 +40,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
+            free_shuffles(stars.sparkSession)
             return stars.select("node", F.col("up").alias("component")).union(
                 stars.select("up", "up").distinct())
         before = now
@@ -42,6 +52,17 @@ def components(links: DataFrame) -> DataFrame:
         stars = saved(smaller.union(least).toDF("node", "up").distinct())
 
 
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after further links; only the groups they touch are searched."""
+    for end in ("a", "b"):
+        links = links.join(groups.toDF(end, "component"), end, "left") \
+            .withColumn(end, F.coalesce("component", end)).drop("component")
+    moved = saved(components(links))
+    old = groups.join(moved.toDF("component", "now"), "component", "left") \
+        .select("node", F.coalesce("now", "component").alias("component"))
+    return saved(old.union(moved.join(groups, "node", "left_anti")))
+
+
 def shared_buckets(items: DataFrame) -> DataFrame:
     """The rows (band, id, marks) of buckets with several ids, and the first id of each.
 
@@ -65,9 +86,8 @@ def groups_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     ends when no group grows, so a bucket costs pairs in proportion to its members.
     """
     tried = saved(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    links = saved(verify(tried))
+    groups = components(verify(tried))
     while True:
-        groups = components(links)
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", "marks", F.coalesce("component", "id").alias("component"))
         apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")) \
@@ -77,7 +97,7 @@ def groups_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
         tried = tried.union(pairs)
         if more.isEmpty():
             return groups
-        links = links.union(more)
+        groups = merged(groups, more)
 
 
 def likeliest_elsewhere(placed: DataFrame, likely: float) -> DataFrame:
