@@ -359,10 +359,15 @@ def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upper fences of the key measures from approximate quartiles."""
-    p = _parcels(spark, source_dir)
-    q = column_quantiles(p, config.KEY_MEASURES, [0.25, 0.75], ["q1", "q3"], exact=False)
-    return q.select("column_name", F.col("n").alias("num_present"), "q1", "q3",
+    """Upper fences of the key measures from approximate quartiles; null for a measure without values."""
+    return approx_fences(_parcels(spark, source_dir))
+
+
+def approx_fences(parcels: DataFrame) -> DataFrame:
+    q = column_quantiles(parcels, config.KEY_MEASURES, [0.25, 0.75], ["q1", "q3"], exact=False)
+    measures = parcels.sparkSession.createDataFrame([(c,) for c in config.KEY_MEASURES], "column_name string")
+    q = F.broadcast(measures).join(q, "column_name", "left")
+    return q.select("column_name", F.coalesce("n", F.lit(0).cast("long")).alias("num_present"), "q1", "q3",
                     (F.col("q3") + F.lit(config.OUTLIER_K) * (F.col("q3") - F.col("q1"))).alias("fence"))
 
 

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from parcelframe import config
 from parcelframe.functions.distributions import chi2_upper, t_two_sided
@@ -128,3 +129,10 @@ def test_approximate_jobs_within_stated_bounds(spark, source):
     for r in zips:
         e = exact[r["regionidzip"]]
         assert abs(r["approx_parcels"] - e) <= max(2, 0.05 * e)
+
+
+def test_approximate_fences_list_a_measure_without_values(spark, source):
+    parcels = spark.read.parquet(f"{source}/parcels.parquet").withColumn("taxamount", F.lit(None).cast("double"))
+    got = {r.column_name: r for r in prepare.approx_fences(parcels).collect()}
+    assert set(got) == set(config.KEY_MEASURES)
+    assert (got["taxamount"].num_present, got["taxamount"].fence) == (0, None)
