@@ -23,7 +23,7 @@ TOKEN = re.compile(
       | <(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
       | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
       | <[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S | re.I | re.X)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 NAME = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
@@ -38,12 +38,15 @@ BOILERPLATE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+LAYOUT_NAMES = frozenset("has no with without".split())  # "with-sidebar" tells what stands beside the text
 CLOSED_BY = {"p": frozenset("p ul ol div table article section aside nav footer header form h1 h2 h3 h4 h5 h6 pre "
                             "blockquote".split()),
              "li": frozenset(["li"]), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")),
              "tr": frozenset(["tr"]), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd"))}
 
 REFUSED = 1000.0  # cost that no neighbourhood outweighs
+DOUBT = 6.0  # cost of a boilerplate name, for texts of up to LONG words; it falls as they grow
+LONG = 100
 NEIGHBOUR, SAME_CONTAINER = 0.5, 1.0
 
 
@@ -52,6 +55,7 @@ class Element:
     tag: str
     number: int
     refused: bool = False
+    doubts: int = 0
     wanted: bool = False
 
 
@@ -59,6 +63,7 @@ class Element:
 class Section:
     container: int
     refused: bool
+    doubts: int
     wanted: bool
     blocks: list[str] = field(default_factory=list)
     size: int = 0
@@ -66,17 +71,24 @@ class Section:
 
 
 def open_element(tag: str, attributes: str, number: int, parent: Element) -> Element:
-    names: set[str] = set()
-    hidden = False
+    """The element with its signs and those it takes over from its parent.
+
+    Boilerplate names add up along the way down; an article or main element takes one back.
+    """
+    hidden = doubted = named = False
     for key, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        hidden |= key.lower() == "hidden" or key.lower() == "aria-hidden" and value == "true"
-        if tag not in ("html", "body"):  # their names describe the site
-            names.update(NAME.findall(value))
-    refused = hidden or tag in BOILERPLATE_TAGS or tag == "header" and not parent.wanted or \
-        bool(names & BOILERPLATE_NAMES) and tag not in CONTENT_TAGS
+        key, value = key.lower(), "".join(values).lower()
+        hidden |= key == "hidden" or key == "aria-hidden" and value == "true"
+        if key in ("class", "id", "role") and tag not in ("html", "body"):  # their names describe the site
+            for words in map(NAME.findall, value.split()):
+                if words and words[0] not in LAYOUT_NAMES:
+                    boilerplate = not BOILERPLATE_NAMES.isdisjoint(words)
+                    doubted |= boilerplate
+                    named |= not boilerplate and not CONTENT_NAMES.isdisjoint(words)
+    refused = hidden or tag in BOILERPLATE_TAGS or tag == "header" and not parent.wanted
     return Element(tag, number, parent.refused or refused,
-                   parent.wanted or tag in CONTENT_TAGS or bool(names & CONTENT_NAMES))
+                   max(parent.doubts + doubted - (tag in CONTENT_TAGS), 0),
+                   tag in CONTENT_TAGS or named or parent.wanted and not doubted)
 
 
 def sections(page: str) -> list[Section]:
@@ -95,8 +107,8 @@ def sections(page: str) -> list[Section]:
             block = holders[-1]
             container = holders[-2] if len(holders) > 1 and block.tag in CLOSED_BY or re.fullmatch("h[1-6]", block.tag) \
                 else block
-            key = (container.number, stack[-1].refused, stack[-1].wanted)
-            if not found or (found[-1].container, found[-1].refused, found[-1].wanted) != key:
+            key = (container.number, stack[-1].refused, stack[-1].doubts, stack[-1].wanted)
+            if not found or (found[-1].container, found[-1].refused, found[-1].doubts, found[-1].wanted) != key:
                 found.append(Section(*key))
             found[-1].blocks.append(text)
             found[-1].size += len(text)
@@ -142,7 +154,8 @@ def content_odds(section: Section) -> float:
     if section.refused:
         return -REFUSED
     words = sum(b.count(" ") + 1 for b in section.blocks)
-    return (3.0 if section.wanted else -1.0) + min(words / 12, 4.0) - 6.0 * section.linked / section.size
+    return (3.0 if section.wanted else -1.0) + min(words / 12, 4.0) - 6.0 * section.linked / section.size \
+        - DOUBT * section.doubts / max(words / LONG, 1.0)
 
 
 def source_side(pull: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:

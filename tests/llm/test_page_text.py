@@ -40,6 +40,21 @@ def test_page_without_article_markup():
     assert page_text.main_text(page) == " ".join([long.strip()] * 2)
 
 
+def test_names_and_styles_of_wrappers_do_not_drop_the_article():
+    text = "The story goes on in plain words."
+    long = " ".join([text] * 40)
+    for page in (f'<div class="content with-sidebar"><p>{text}</p></div>',
+                 f'<div class="sidebar-layout"><article><p>{text}</p></article></div>',
+                 f'<body style="overflow:hidden"><div style="overflow: hidden"><main>{text}</main></div></body>',
+                 f'<main data-state="hidden" title="id=ad">{text}</main>'):
+        assert page_text.main_text(page) == text, page
+    assert page_text.main_text(f'<div id="share-page"><p>{long}</p></div>') == long
+    for sign in ("hidden", "HIDDEN=''", "aria-hidden=true", "class=comment-content", "class='post-share'", "id=ad"):
+        assert page_text.main_text(f"<main><p>{text}</p><div {sign}><p>{text}</p></div></main>") == text, sign
+    replies = f"<div id=comments><ol class=comment-list><li><article class=comment-body>{text * 9}</article></ol></div>"
+    assert page_text.main_text(f"<article><p>{text}</p></article>{replies}") == text
+
+
 def test_every_row_of_the_table(spark, sf001):
     rows = page_text.page_articles(spark, sf001).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
