@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.session import work_dir
 
+BLOCK = 1024  # members of a bucket that are compared at a time
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that a lost executor costs no rework."""
@@ -63,59 +65,143 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return saved(old.union(moved.join(groups, "node", "left_anti")))
 
 
-def shared_buckets(items: DataFrame) -> DataFrame:
-    """The rows (band, id, marks) of buckets with several ids, and the first id of each.
+def cut_runs(batches: Iterator[pa.RecordBatch], key: str, longest: float = np.inf) -> Iterator[pa.Table]:
+    """The rows of a stream sorted by ``key``, cut between keys or within runs of at least ``longest`` rows."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held else table
+        keys = table[key].to_numpy()
+        if len(keys):
+            cut = int(np.searchsorted(keys, keys[-1]))
+            cut = len(keys) if len(keys) - cut >= longest else cut
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut)
+    if held:
+        yield held
+
+
+def mark_rows(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def equal_marks(marks: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bytes the marks of the rows agree; their width is a multiple of eight."""
+    return np.bitwise_count((marks[i] == marks[j]).view(np.uint64)).sum(1, dtype=np.int64)
 
-    ``items`` has an id, its marks and its list of bands.  The marks join only the rows
-    that are left, so the two shuffles of all rows move ids and bands alone.
+
+def shared_buckets(items: DataFrame, likely: float) -> DataFrame:
+    """The rows (band, id, marks) that have a likely partner in their bucket, and the first such id.
+
+    ``items`` has an id, its marks and its list of bands.  Rows of a bucket of ``BLOCK``
+    or more members all stay; ``first`` is then the id itself if the row is unlike the
+    first one of its block.
     """
-    members = items.select("id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = members.join(buckets, "band").select("band", "id", "first")
-    return saved(shared.join(items.select("id", "marks"), "id").select("band", "id", "marks", "first"))
+    members = items.select("id", "marks", F.explode("bands").alias("band")).repartition("band") \
+        .sortWithinPartitions("band", "id").select("band", "id", "marks")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = None
+        for table in cut_runs(batches, "band", BLOCK):
+            band, ids, marks = table["band"].to_numpy(), table["id"].to_numpy(), mark_rows(table["marks"])
+            least = likely * marks.shape[1]
+            rows = np.arange(len(band))
+            begin, end = np.searchsorted(band, band), np.searchsorted(band, band, "right")
+            huge = (end - begin >= BLOCK) | (band == cut if cut is not None else False)
+            first, stays = rows.copy(), huge.copy()
+            far = rows[huge]
+            far = far[equal_marks(marks, begin[far], far) >= least]
+            first[far] = begin[far]
+            i, step = rows[~huge], 1
+            while len(i := i[i + step < end[i]]):
+                near = i[equal_marks(marks, i, i + step) >= least]
+                first[near + step] = near  # steps grow, so the earliest row is written last
+                stays[near] = stays[near + step] = True
+                step += 1
+            cut = band[-1] if huge[-1] else None
+            table = table.append_column("first", pa.array(ids[first])).filter(pa.array(stays))
+            yield from table.combine_chunks().to_batches()
+
+    found = saved(members.mapInArrow(work, "band long, id long, marks binary, first long"))
+    del members
+    free_shuffles(found.sparkSession)
+    return found
 
 
 def groups_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], likely: float) -> DataFrame:
     """``node`` and ``component`` of the items that are linked through their buckets.
 
-    ``members`` comes from ``shared_buckets``; the equal bits of marks tell how alike two
+    ``members`` comes from ``shared_buckets``; the share of equal marks tells how alike two
     items are.  ``verify`` returns the pairs (a, b) that are similar.  Every member is
-    compared with the first of its bucket.  Then, while a bucket still holds several
-    groups, the members outside its largest one are each compared with the likeliest
-    member of the other groups, if at least the share ``likely`` of the bits agrees.  It
-    ends when no group grows, so a bucket costs pairs in proportion to its members.
+    compared with the first likely one of its bucket.  Then, while a bucket still holds
+    several groups, the members outside its largest one are compared with the likeliest
+    members of the other groups: with few at first, and with more when no link is found.
+    It ends when every likely pair between two groups of a bucket has been compared.
     """
-    tried = saved(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    tried = saved(members.where("id != first").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")).distinct())
     groups = components(verify(tried))
+    most = 2
     while True:
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", "marks", F.coalesce("component", "id").alias("component"))
-        apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")) \
-            .where("low != high and n > 2").select("band")  # two members were compared at the start
-        pairs = saved(likeliest_elsewhere(placed.join(apart, "band"), likely).join(tried, ["a", "b"], "left_anti"))
+        best = saved(likeliest_elsewhere(placed, likely, most))
+        pairs = best.select("id", F.explode("best.other").alias("other")) \
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"))
         more = saved(verify(pairs))
         tried = tried.union(pairs)
-        if more.isEmpty():
+        if not more.isEmpty():
+            groups = merged(groups, more)
+        elif best.where(F.size("best") >= most).isEmpty():
             return groups
-        groups = merged(groups, more)
-
-
-def likeliest_elsewhere(placed: DataFrame, likely: float) -> DataFrame:
-    """In each bucket, for each item outside the largest group, the most alike item of another group."""
-
-    def work(table: pa.Table) -> pa.Table:
-        ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        names, number, size = np.unique(groups, return_inverse=True, return_counts=True)
-        asking = np.flatnonzero(number != size.argmax())
-        found = []
-        for i in asking:
-            share = 1 - np.bitwise_count(marks ^ marks[i]).sum(1, dtype=np.int64) / (8 * marks.shape[1])
-            share[number == number[i]] = -1
-            best = int(share.argmax())
-            if share[best] >= likely:
-                found.append((min(ids[i], ids[best]), max(ids[i], ids[best])))
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return placed.groupBy("band").applyInArrow(work, "a long, b long").distinct()
+        else:
+            most *= 8
+
+
+def dealt(placed: DataFrame) -> DataFrame:
+    """Rows (cell, asks, id, marks, component) of the buckets that hold several groups.
+
+    The members of a bucket are dealt into blocks of about ``BLOCK``, and so are those
+    outside its largest group, which ask.  A cell is a block of each, so every asking
+    member meets every member once and no cell grows with its bucket.
+    """
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                      F.sum("n").alias("n"), F.max("n").alias("most")).where("n > most")
+    blocks, askers = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("most")) / BLOCK)
+    rows = placed.join(sizes, "band").withColumn("asks", F.col("component") != F.col("largest"))
+    member, asker = F.pmod(F.xxhash64("id"), blocks), F.pmod(F.xxhash64("id", F.lit(1)), askers)
+
+    def cell(asks: bool, i: Column, j: Column) -> Column:
+        return F.struct(F.xxhash64("band", i.cast("long"), j.cast("long")).alias("cell"), F.lit(asks).alias("asks"))
+
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), askers - 1), lambda j: cell(False, member, j))
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda i: cell(True, i, asker))
+    return rows.select(F.explode(F.when(F.col("asks"), F.concat(cells, asking)).otherwise(cells)).alias("at"),
+                       "id", "marks", "component").select("at.*", "id", "marks", "component")
+
+
+def likeliest_elsewhere(placed: DataFrame, likely: float, most: int) -> DataFrame:
+    """For each item outside the largest group of a bucket, up to ``most`` likely items of other groups.
+
+    The rows have the id and ``best``, a list of (equal marks, other id), best first.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in cut_runs(batches, "cell"):
+            cell, asks, ids, groups = (table[c].to_numpy() for c in ("cell", "asks", "id", "component"))
+            marks = mark_rows(table["marks"])
+            begin = np.searchsorted(cell, cell)
+            found = [np.zeros((3, 0), np.int64)]
+            for i in np.flatnonzero(asks):  # the members of a cell stand before those that ask
+                others = begin[i] + np.flatnonzero(~asks[begin[i]:i] & (groups[begin[i]:i] != groups[i]))
+                equal = equal_marks(marks, np.full(len(others), i), others)
+                good = np.flatnonzero(equal >= likely * marks.shape[1])
+                good = good[np.argsort(-equal[good], kind="stable")[:most]]
+                found.append(np.stack([np.full(len(good), ids[i]), equal[good], ids[others[good]]]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["id", "equal", "other"])
+
+    cells = dealt(placed).repartition("cell").sortWithinPartitions("cell", "asks")
+    best = F.sort_array(F.collect_set(F.struct("equal", "other")), False)
+    return cells.mapInArrow(work, "id long, equal long, other long").groupBy("id").agg(F.slice(best, 1, most).alias("best"))

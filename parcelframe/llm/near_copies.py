@@ -29,7 +29,7 @@ WORDS = 5
 SIMILARITY = 0.8
 REGISTERS = 96
 BAND = 4  # registers a band; texts at the threshold share one with probability 0.999997
-LIKELY = 0.82  # share of equal register bits (half of the bits of unequal registers agree)
+LIKELY = 0.64  # share of equal registers; texts at the threshold have fewer with probability 0.0001
 
 HASH_BITS = np.uint64(64 - DOC_BITS)
 
@@ -186,7 +186,7 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     folded = signed.where("n_words > 0").groupBy("whole", "other").agg(
         F.min_by(F.struct("id", "bands", "marks"), "id").alias("one"))
     folded = saved(folded.select("whole", "other", "one.*"))
-    members = shared_buckets(folded)
+    members = shared_buckets(folded, LIKELY)
     texts = documents.select(quoted(doc_id).cast("long").alias("id"), quoted(text).cast("string").alias("text"))
     # Texts are moved once, by shuffle at any size; only those that share a bucket go on.
     texts = saved(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from parcelframe.llm import near_copies as nc
+from parcelframe.llm import components as groups
 from parcelframe.llm.components import components
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -87,3 +88,23 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 150)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in [*range(100, 160), 200]}}
+
+
+def test_every_likely_pair_between_groups_is_compared(spark, monkeypatch):
+    """The marks favour many partners that fail; the one true link comes last, in buckets of any size."""
+    marks = lambda equal: bytes([1] * equal + [0] * (16 - equal))
+    rows = [(0, marks(15), [7]), (1, marks(16), [7])] + [(i, marks(14), [7]) for i in range(2, 60)] + [(60, marks(9), [7])]
+    rows += [(61, bytes([1] * 2 + [5] * 14), [7]), (62, marks(16), [8])]
+    items = spark.createDataFrame(rows, "id long, marks binary, bands array<long>")
+    for block in (1024, 16):
+        monkeypatch.setattr(groups, "BLOCK", block)
+        seen = []
+
+        def verify(pairs):
+            seen.extend((r.a, r.b) for r in pairs.collect())
+            return pairs.where("a = 1 and b = 60 or a >= 2 and b < 60")
+
+        found = groups.groups_in_buckets(groups.shared_buckets(items, 0.5), verify, 0.5).collect()
+        got = {r.node: r.component for r in found}
+        assert got == {1: 1, 60: 1, **{i: 2 for i in range(2, 60)}}
+        assert len(seen) == len(set(seen)) and not {61, 62} & {i for pair in seen for i in pair}
