@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.columns import quoted
+from parcelframe.llm.components import saved
 from parcelframe.llm.text import annotate, buffers, per_text, slices
 
 BUCKETS = 10_000
@@ -198,7 +199,7 @@ def score(documents: DataFrame, target: DataFrame, keep: list[str], key: str = "
     identity = F.col("document").getField(key)
     rows = rows.select("document", identity.alias("key"), "found.*") \
         .withColumn("score", F.col("weight") + noise(F.col("key")))
-    return ranked(rows, F.col("n_words") >= MIN_WORDS, "score", "key").drop("key")
+    return ranked(saved(rows), F.col("n_words") >= MIN_WORDS, "score", "key").drop("key")
 
 
 def draw(documents: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
