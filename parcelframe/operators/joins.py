@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelframe.functions.columns import quoted
+from parcelframe.functions.columns import is_present, quoted
 
 # Largest lookup, in rows, that is shipped to every executor.  Beyond it the
 # lookup join falls back to a shuffled join.
@@ -41,6 +41,39 @@ def group_max(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
             .groupBy(quoted(key)).agg(F.max(quoted(value)).alias(alias)))
 
 
+def newest_present(df: DataFrame, key: str, order: Iterable[str], count: str) -> DataFrame:
+    """One row per ``key`` with, for each column on its own, the newest value that is present.
+
+    ``order`` ranks the rows of a key, the greatest first and NULL last; its last column tells
+    rows apart, and is taken from the newest row itself.  ``count`` names the number of rows.
+    Rows are merged before the shuffle, so a key with very many rows costs one row a task.
+    """
+    order = list(order)
+    age = F.struct(*[quoted(c) for c in order])
+    merged = {f.name: F.max_by(quoted(f.name), F.when(is_present(f.name, f.dataType), age)).alias(f.name)
+              for f in df.schema.fields if f.name != key}
+    merged[order[-1]] = F.max_by(quoted(order[-1]), age).alias(order[-1])
+    return df.groupBy(quoted(key)).agg(*merged.values(), F.count(F.lit(1)).alias(count))
+
+
+def totals_before(events: DataFrame, group: str, order: str, value: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the number and sum of ``value`` over the ``events`` of their group at a smaller ``order``.
+
+    Adds ``num_before`` and ``sum_before``, NULL where there are none.  A row without a group
+    has no earlier events.  Only the sums per group and ``order`` value are put in order.
+    """
+    sums = filter_not_null(events, [group, order]).groupBy(quoted(group), quoted(order)).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(quoted(value)).alias("_sum"))
+    # A place where rows but no events stand still needs its totals.
+    places = sums.unionByName(filter_not_null(rows, [group, order]).select(group, order).distinct()
+                              .withColumns({"_n": F.lit(0).cast("long"), "_sum": F.lit(0.0)}))
+    places = places.groupBy(quoted(group), quoted(order)).agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    earlier = Window.partitionBy(quoted(group)).orderBy(quoted(order)).rowsBetween(Window.unboundedPreceding, -1)
+    totals = places.select(group, order, F.sum("_n").over(earlier).alias("num_before"),
+                           F.sum("_sum").over(earlier).alias("sum_before"))
+    return rows.join(totals, [group, order], "left")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Row counts of several small tables in one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")

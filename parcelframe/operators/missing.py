@@ -78,10 +78,9 @@ def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def fill_from_column(df: DataFrame, target: str, source: str) -> DataFrame:
-    """Fill a missing ``target`` from ``source`` of the same row."""
-    dtype = df.schema[target].dataType
-    return df.withColumn(target, F.when(is_missing(target, dtype), quoted(source).cast(dtype))
-                         .otherwise(quoted(target)))
+    """Fill a missing ``target`` from ``source`` of the same row; missing in both gives NULL."""
+    present = [F.when(is_present(c, df.schema[c].dataType), quoted(c)) for c in (target, source)]
+    return df.withColumn(target, F.coalesce(present[0], present[1].cast(df.schema[target].dataType)))
 
 
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

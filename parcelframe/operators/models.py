@@ -10,6 +10,7 @@ allowed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.functions.columns import quoted
+from parcelframe.functions.distributions import t_two_sided
 
 
 @dataclass(frozen=True)
@@ -79,18 +81,41 @@ class Moments:
                              ).dropna()
         if k >= wide_from:
             return cls._of_vectors(complete, tuple(cols))
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        aggs += [F.avg(f"_x{i}").alias(f"_m{i}") for i in range(k)]
-        aggs += [F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}")
-                 for i in range(k) for j in range(i, k)]
-        row = complete.agg(*aggs).first()
+        return cls._from_row(tuple(cols), complete.agg(*cls._aggregates(k)).first())
+
+    @classmethod
+    def by_group(cls, df: DataFrame, columns: Sequence[str], group: str) -> dict:
+        """Moments of each group from one pass; for groups whose number the caller bounds."""
+        cols = tuple(columns)
+        complete = df.select(quoted(group).alias("_g"), *[quoted(c).cast("double").alias(f"_x{i}")
+                                                          for i, c in enumerate(cols)])
+        rows = complete.dropna(subset=[f"_x{i}" for i in range(len(cols))]).groupBy("_g").agg(*cls._aggregates(len(cols)))
+        return {row["_g"]: cls._from_row(cols, row) for row in rows.collect()}
+
+    @staticmethod
+    def _aggregates(k: int) -> list[Column]:
+        return ([F.count(F.lit(1)).alias("_n")] + [F.avg(f"_x{i}").alias(f"_m{i}") for i in range(k)]
+                + [F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}") for i in range(k) for j in range(i, k)])
+
+    @classmethod
+    def _from_row(cls, cols: tuple[str, ...], row) -> "Moments":
+        k = len(cols)
         cov = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
                 cov[i, j] = cov[j, i] = row[f"_c{i}_{j}"] or 0.0
         means = np.array([row[f"_m{i}"] if row[f"_m{i}"] is not None else np.nan
                           for i in range(k)], dtype=float)
-        return cls(tuple(cols), row["_n"], means, cov)
+        return cls(cols, row["_n"], means, cov)
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """Moments of the rows of both."""
+        if not self.n or not other.n:
+            return self if self.n else other
+        n = self.n + other.n
+        gap = other.means - self.means
+        a, b = self.n / n, other.n / n
+        return Moments(self.columns, n, self.means + b * gap, a * self.cov + b * other.cov + a * b * np.outer(gap, gap))
 
     @classmethod
     def _of_vectors(cls, complete: DataFrame, cols: tuple[str, ...]) -> "Moments":
@@ -123,6 +148,47 @@ class Moments:
         return LinearModel(tuple(feats), intercept, tuple(float(b) for b in beta), self.n)
 
 
+@dataclass(frozen=True)
+class Effect:
+    """Coefficient of one term of a regression with its uncertainty; None where it cannot be told."""
+
+    term: str
+    coefficient: float | None
+    std_error: float | None
+    statistic: float | None
+    df: int
+    p_value: float | None
+
+
+def joint_effects(train: DataFrame, features: Sequence[str], target: str) -> list[Effect]:
+    """Least squares of ``target`` on all features together, with classical standard errors.
+
+    The intercept comes first.  Where the features and the constant depend on each other,
+    or no degree of freedom is left, no single effect can be told and all are None.
+    """
+    feats = list(features)
+    moments = Moments.of(train, [*feats, target])
+    k, dof = len(feats), moments.n - len(feats) - 1
+    cov = moments.cov[:k, :k]
+    sd = np.sqrt(np.diag(cov))
+    if dof < 1 or not (sd > 0).all() or np.linalg.eigvalsh(cov / np.outer(sd, sd))[0] <= DEPENDENT:
+        return [Effect(term, None, None, None, dof, None) for term in ("intercept", *feats)]
+    fit = moments.solve(feats, target)
+    rest = train.dropna(subset=[*feats, target]).agg(F.sum(F.pow(quoted(target) - fit.prediction(), 2))).first()[0]
+    spread = np.linalg.inv(cov / np.outer(sd, sd)) / np.outer(sd, sd) / moments.n
+    means = moments.means[:k]
+    errors = np.sqrt(rest / dof * np.append(1 / moments.n + means @ spread @ means, np.diag(spread)))
+    out = []
+    for term, b, e in zip(("intercept", *feats), (fit.intercept, *fit.coefficients), errors.tolist()):
+        t = b / e if e else math.copysign(math.inf, b) if b else None
+        out.append(Effect(term, b, e, t, dof, None if t is None else t_two_sided(t, dof)))
+    return out
+
+
+#: Least eigenvalue of a correlation matrix at which its columns count as dependent.
+DEPENDENT = 1e-10
+
+
 def _least_squares(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
     """Slopes from the normal equations ``sxx b = sxy``.
 
@@ -138,7 +204,7 @@ def _least_squares(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
         return beta
     s = sd[live]
     values, vectors = np.linalg.eigh(sxx[np.ix_(live, live)] / np.outer(s, s))
-    known = values > 1e-10
+    known = values > DEPENDENT
     slopes = vectors[:, known] @ ((vectors[:, known].T @ (sxy[live] / s)) / values[known]) / s
     if not known.all():
         free = vectors[:, ~known] / s[:, None]

@@ -122,6 +122,25 @@ def value_counts(df: DataFrame, column: str, where: Column | None = None,
             .orderBy(F.col(count_name).desc(), quoted(column)))
 
 
+def columns_ending(df: DataFrame, suffix: str) -> list[str]:
+    """Names of the columns that end in ``suffix``, in table order."""
+    return [c for c in df.columns if c.endswith(suffix)]
+
+
+def value_counts_of(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """Frequency of every value of several columns, missing included: column_name, value, num_rows.
+
+    Rows are first counted by the combination of all values, which for codes are few, so
+    the table is read once and no row of it is multiplied.  ``kind`` is the common type.
+    """
+    together = df.groupBy(*[quoted(c).cast(kind).alias(f"_c{i}") for i, c in enumerate(columns)]).agg(
+        F.count(F.lit(1)).alias("_n"))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("value"))
+                      for i, c in enumerate(columns)])
+    return (together.select(F.explode(cells).alias("_cell"), "_n").groupBy("_cell.column_name", "_cell.value")
+            .agg(F.sum("_n").alias("num_rows")))
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of a column, the missing value included once."""
     return df.select(quoted(column)).distinct()

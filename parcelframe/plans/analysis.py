@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from parcelframe import config
 from parcelframe.operators import features, models, stats
 from parcelframe.operators.cluster import KMeansFit, fit_kmeans, kmeans_cost_sweep
+from parcelframe.operators.joins import filter_not_null
 from parcelframe.operators.profile import numeric_columns
 from parcelframe.operators.scale import RobustScaler
 from parcelframe.plans.extract import source_key
+from parcelframe.plans.prepare import DERIVE_PARCEL_FEATURES_SQL
+from parcelframe.plans.prepare import MODEL_READY_WITH_ORIGIN_SQL as _MR_ORIGIN_SQL
 from parcelframe.plans.prepare import WRANGLE_MODEL_READY_SQL as _MR_SQL
-from parcelframe.plans.prepare import model_ready, model_ready_path
+from parcelframe.plans.prepare import model_ready, model_ready_path, model_ready_with_origin, single_family
 from parcelframe.session import job_path
 from parcelframe.sources import versioned
+from parcelframe.sources.tables import read_source
 
 TARGET = config.TARGET
 
@@ -27,6 +31,11 @@ def _train(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == "train")
 
 
+def _with_all(df: DataFrame, columns) -> DataFrame:
+    """``df`` with every listed column; one that was pruned as too sparse is all NULL, so its rows say so."""
+    return df.withColumns({c: F.lit(None).cast("double") for c in columns if c not in df.columns})
+
+
 def _big(df: DataFrame):
     return F.col("calculatedfinishedsquarefeet") >= config.SIZE_CUT
 
@@ -61,9 +70,8 @@ PEARSON_FEATURES = config.PROFILE_FEATURES
 
 def pearson_target_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of each model measure with logerror on train, with its p-value."""
-    train = _train(model_ready(spark, source_dir))
-    feats = [f for f in PEARSON_FEATURES if f in train.columns]
-    return stats.pearson_tests(train, feats, TARGET)
+    train = _with_all(_train(model_ready(spark, source_dir)), PEARSON_FEATURES)
+    return stats.pearson_tests(train, PEARSON_FEATURES, TARGET)
 
 
 def chi_squared_independence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +117,8 @@ def screen_features(spark: SparkSession, source_dir: str, alpha: float = 0.05) -
 def robust_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model features centred by train median and divided by train IQR."""
     df = model_ready(spark, source_dir)
-    cols = [c for c in config.SCALE_COLUMNS if c in df.columns]
+    cols = config.SCALE_COLUMNS
+    df = _with_all(df, cols)
     scaler = RobustScaler.fit(_train(df), cols)
     return scaler.apply(df).select("parcelid", "split", *cols)
 
@@ -196,7 +205,9 @@ def _model_features(df: DataFrame, name: str) -> list[str]:
     feats = config.MODEL_FEATURE_SETS[name]
     if feats is None:
         return numeric_columns(df, exclude=("parcelid", TARGET))
-    return [f for f in feats if f in df.columns]
+    if pruned := [f for f in feats if f not in df.columns]:
+        raise ValueError(f"{name} needs columns that are too sparse in this data: {', '.join(pruned)}")
+    return list(feats)
 
 
 def baseline_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,3 +412,109 @@ MODEL_RESIDUAL_PROFILE_SQL = (
     f"FROM mr CROSS JOIN coef)\n"
     "SELECT split, fips, count(*) AS num_rows, avg(res) AS mean_residual, "
     "sqrt(avg(res * res)) AS rmse FROM r GROUP BY split, fips")
+
+
+# ---------------------------------------------------------------------------
+# Where and when the model errs, and what drives it
+
+
+def model_residual_by_land_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the chosen model per split and land-use description: count, mean residual, RMSE.
+
+    Every model-ready row knows the extract row it stems from, so nothing is joined back.
+    """
+    _, fit = _chosen(spark, source_dir)
+    rows = model_ready_with_origin(spark, source_dir).select(
+        "split", F.col("origin_land_use").alias("propertylandusedesc"), (F.col(TARGET) - fit.prediction()).alias("_res"))
+    return rows.groupBy("split", "propertylandusedesc").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.avg("_res").alias("mean_residual"),
+        F.sqrt(F.avg(F.pow("_res", 2))).alias("rmse"))
+
+
+def backtest_chosen_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error on each month's sales of the chosen model fitted on the sales of earlier months.
+
+    One pass takes the moments of every month; adding them up gives each month's fit, and a
+    second pass measures all months.  The earliest month has nothing to learn from.
+    """
+    df = model_ready_with_origin(spark, source_dir).withColumn("month", F.trunc("origin_date", "month"))
+    feats = _model_features(df, config.CHOSEN_MODEL)
+    by_month = models.Moments.by_group(df, [*feats, TARGET], "month")
+    fits, earlier = [], None
+    for month in sorted(by_month):
+        if earlier is not None:
+            fit = earlier.solve(feats, TARGET)
+            fits.append((month, fit.num_rows, fit.intercept, *fit.coefficients, float(earlier.means[-1])))
+        earlier = by_month[month] if earlier is None else earlier + by_month[month]
+    slopes = [f"_b{i}" for i in range(len(feats))]
+    known = spark.createDataFrame(fits, "month date, num_train bigint, _b double, "
+                                  + "".join(f"{b} double, " for b in slopes) + "_mean double")
+    prediction = F.col("_b")
+    for f, b in zip(feats, slopes):
+        prediction = prediction + F.col(b) * F.col(f).cast("double")
+    return df.join(F.broadcast(known), "month").groupBy("month", "num_train").agg(
+        F.count(F.lit(1)).alias("num_rows"), models.rmse(F.col(TARGET), prediction).alias("rmse"),
+        models.rmse(F.col(TARGET), F.col("_mean")).alias("baseline_rmse"))
+
+
+EFFECT_FEATURES = ("calculatedfinishedsquarefeet", "taxvaluedollarcnt", "more_than_two_bath",
+                   "taxdollar_per_strcturesqft", "above_or_equal_3ksqft")
+
+
+def feature_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of each selected feature on logerror with the others held fixed, from one regression on train."""
+    train = _train(size_flags_model_ready(model_ready(spark, source_dir)))
+    effects = models.joint_effects(train, EFFECT_FEATURES, TARGET)
+    return spark.createDataFrame([(e.term, e.coefficient, e.std_error, e.statistic, e.df, e.p_value) for e in effects],
+                                 "term string, coefficient double, std_error double, statistic double, df bigint, "
+                                 "p_value double")
+
+
+def score_unsold_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected logerror of every located single-family parcel without a dated sale; the rows are written.
+
+    The features come from the parcel as it is: nothing is filled in, so a parcel without a
+    value per square foot has no expectation.
+    """
+    _, fit = _chosen(spark, source_dir)
+    parcels = filter_not_null(single_family(read_source(spark, source_dir, "parcels", nan_as_null=True)),
+                              ["latitude", "longitude"])
+    sold = read_source(spark, source_dir, "predictions").where("transactiondate is not null").select("parcelid")
+    rows = features.add_parcel_features(parcels.join(sold, "parcelid", "left_anti"))
+    scored = rows.select("id", "parcelid", "taxdollar_per_strcturesqft", "more_than_two_bath",
+                         fit.prediction().alias("expected_logerror"))
+    path = versioned.write_version(scored, job_path(spark, "unsold", source_key(spark, source_dir)))
+    return spark.read.parquet(path)
+
+
+MODEL_RESIDUAL_BY_LAND_USE_SQL = (
+    f"WITH mr AS ({_MR_ORIGIN_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train'), {_COEF_SQL}"
+    f", r AS (SELECT split, origin_land_use AS propertylandusedesc, "
+    f"logerror - (b0 + b1 * {_CHOSEN[0]} + b2 * {_CHOSEN[1]}) AS res FROM mr CROSS JOIN coef)\n"
+    "SELECT split, propertylandusedesc, count(*) AS num_rows, avg(res) AS mean_residual, "
+    "sqrt(avg(res * res)) AS rmse FROM r GROUP BY split, propertylandusedesc")
+
+BACKTEST_CHOSEN_MODEL_SQL = f"""
+WITH r AS (SELECT date_trunc('month', origin_date)::DATE AS month, {_CHOSEN[0]} AS x1, {_CHOSEN[1]} AS x2, logerror AS y
+           FROM ({_MR_ORIGIN_SQL}) mr),
+m AS (SELECT DISTINCT month FROM r),
+co AS (SELECT m.month, count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS s11, var_pop(x2) AS s22,
+              covar_pop(x1, x2) AS s12, covar_pop(x1, y) AS s1y, covar_pop(x2, y) AS s2y
+       FROM m JOIN r ON r.month < m.month GROUP BY m.month),
+b AS (SELECT *, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+             (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2 FROM co)
+SELECT r.month, any_value(n) AS num_train, count(*) AS num_rows,
+       sqrt(avg(power(y - (my + b1 * (x1 - m1) + b2 * (x2 - m2)), 2))) AS rmse,
+       sqrt(avg(power(y - my, 2))) AS baseline_rmse
+FROM r JOIN b ON r.month = b.month GROUP BY r.month
+"""
+
+SCORE_UNSOLD_PARCELS_SQL = (
+    f"WITH mr AS ({_MR_SQL}), tr AS (SELECT * FROM mr WHERE split = 'train'), {_COEF_SQL}"
+    f", f AS ({DERIVE_PARCEL_FEATURES_SQL})\n"
+    "SELECT p.id, p.parcelid, f.taxdollar_per_strcturesqft, f.more_than_two_bath, "
+    "b0 + b1 * f.taxdollar_per_strcturesqft + b2 * f.more_than_two_bath AS expected_logerror "
+    "FROM parcels p JOIN f ON p.id = f.id CROSS JOIN coef "
+    f"WHERE p.propertylandusetypeid IN ({', '.join(map(str, config.SINGLE_FAMILY_LAND_USE))}) "
+    "AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL "
+    "AND p.parcelid NOT IN (SELECT parcelid FROM predictions WHERE transactiondate IS NOT NULL)")

@@ -52,14 +52,22 @@ def prepare(extract: DataFrame) -> DataFrame:
                                  keep=("parcelid",))
 
 
+#: What the saved model-ready rows keep of the extract row they stem from, under these names.
+ORIGIN = {"id": "origin_id", "transactiondate": "origin_date", "propertylandusedesc": "origin_land_use"}
+
+
 def wrangle_features(extract: DataFrame) -> DataFrame:
-    """Step 1 of the model-ready table: filtered, featured, filled and pruned."""
-    df = single_family(extract).drop(*config.PREPARE_DROP, *config.WRANGLE_DROP)
+    """Step 1 of the model-ready table: filtered, featured, filled and pruned.
+
+    The ``ORIGIN`` columns are carried along and take no part in pruning, fits or fills.
+    """
+    df = single_family(extract).withColumns({new: F.col(old) for old, new in ORIGIN.items()})
+    df = df.drop(*config.PREPARE_DROP, *config.WRANGLE_DROP)
     df = features.add_parcel_features(df)
     df = missing.fill_constants(df, {"heatingorsystemdesc": "None", "hashottuborspa": 0})
     df = features.bools_to_int(df)
     return missing.prune_missing(df, config.COLUMN_PRESENT_SHARE, config.ROW_PRESENT_SHARE,
-                                 keep=("parcelid",))
+                                 keep=("parcelid", *ORIGIN.values()))
 
 
 def trim_wrangled(df: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def fit_and_fill(df: DataFrame) -> DataFrame:
     """Step 4: fit the fills on train rows and apply them to every split."""
     train = df.where(F.col("split") == "train")
     med_cols = [c for c in config.MEDIAN_FILL_COLUMNS if c in df.columns]
-    out = missing.MedianFill.fit(train, med_cols).apply(df, as_double=False)
+    out = missing.MedianFill.fit(train, med_cols).apply(df, as_double=True)
     if config.MODE_FILL_COLUMN in df.columns:
         out = missing.ModeFill.fit(train, config.MODE_FILL_COLUMN).apply(out)
     if "regionidcity" in df.columns and "regionidzip" in df.columns:
@@ -104,7 +112,7 @@ def build_model_ready(extract: DataFrame, keep: list | None = None) -> DataFrame
     df = trim_wrangled(df)
     df = hold(add_split(df, "parcelid", config.SPLIT_SEED, config.SPLIT_TRAIN, config.SPLIT_VALIDATE))
     df = fit_and_fill(df)
-    return missing.drop_incomplete_rows(df)
+    return missing.drop_incomplete_rows(df, [c for c in df.columns if c not in ORIGIN.values()])
 
 
 def model_ready_path(spark: SparkSession, source_dir: str, rebuild: bool = False) -> str:
@@ -135,10 +143,15 @@ def model_ready(spark: SparkSession, source_dir: str, rebuild: bool = False) ->
 
 def _read_model_ready(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c != "split"]
+    cols = [c for c in df.columns if c != "split" and c not in ORIGIN.values()]
     return df.select(*cols, "split")
 
 
+def model_ready_with_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved model-ready rows, each with the parcels id, sale date and land use of its extract row."""
+    return spark.read.parquet(model_ready_path(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the extract
 
@@ -437,9 +450,7 @@ _FILL_COLS = config.MEDIAN_FILL_COLUMNS
 
 def _filled(c: str) -> str:
     if c in _FILL_COLS:
-        if _schemas.PARCELS[c].dataType.typeName() == "double":
-            return f"coalesce(s.{c}, m.{c})"
-        return f"coalesce(s.{c}, round_even(m.{c}, 0)::BIGINT)"
+        return f"coalesce(s.{c}::DOUBLE, m.{c})"
     if c == "yearbuilt":
         return "coalesce(s.yearbuilt, yb.yearbuilt)"
     if c == "regionidcity":
@@ -447,9 +458,10 @@ def _filled(c: str) -> str:
     return f"s.{c}"
 
 
-WRANGLE_MODEL_READY_SQL = f"""
+MODEL_READY_WITH_ORIGIN_SQL = f"""
 WITH ex AS ({_EXTRACT_SQL}),
-s1 AS (SELECT {_prepared_select("None", _WRANGLE_FEATURES, config.WRANGLE_DROP)}
+s1 AS (SELECT {_prepared_select("None", _WRANGLE_FEATURES, config.WRANGLE_DROP)},
+              {", ".join(f"{old} AS {new}" for old, new in ORIGIN.items())}
        FROM ex WHERE propertylandusetypeid IN ({_LAND_USE})),
 s1p AS (SELECT * FROM s1 WHERE {_present_sum(_WRANGLE_COLS[1:])} / {len(_WRANGLE_COLS) - 1}.0 >= 0.5),
 f AS (SELECT {", ".join(f"quantile_cont({c}, 0.75) + 1.5 * (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS {c}"
@@ -469,10 +481,11 @@ mp AS (SELECT cc.regionidzip, min(cc.regionidcity) AS city FROM cc
        JOIN (SELECT regionidzip, max(n) AS top FROM cc GROUP BY 1) t
          ON cc.regionidzip = t.regionidzip AND cc.n = t.top
        WHERE cc.regionidzip IN (SELECT regionidzip FROM zips) GROUP BY 1),
-s4 AS (SELECT {", ".join(f"{_filled(c)} AS {c}" for c in _WRANGLE_COLS)}, s.split
+s4 AS (SELECT {", ".join(f"{_filled(c)} AS {c}" for c in _WRANGLE_COLS)}, {", ".join(ORIGIN.values())}, s.split
        FROM s3 s CROSS JOIN m LEFT JOIN yb ON true LEFT JOIN mp ON s.regionidzip = mp.regionidzip)
 SELECT * FROM s4 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _WRANGLE_COLS)}
 """
+WRANGLE_MODEL_READY_SQL = f"SELECT {', '.join(_WRANGLE_COLS)}, split FROM ({MODEL_READY_WITH_ORIGIN_SQL}) m"
 
 FILL_CONSTANTS_SQL = f"""
 SELECT id, coalesce(heatingorsystemdesc, 'None') AS heatingorsystemdesc,

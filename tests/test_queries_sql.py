@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from parcelframe.plans import analysis, exchange, extract, prepare, profiling
+from parcelframe.plans import analysis, exchange, extract, prepare, profiling, records
 from tests.compare import assert_same_rows
 
-MODULES = (extract, profiling, prepare, analysis, exchange)
+MODULES = (extract, profiling, prepare, analysis, exchange, records)
 
 
 def _pairs():
