@@ -114,6 +114,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files directly in ``path`` (empty when it is absent)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return {st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()} if fs.exists(hpath) else set()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fails if it exists, so markers are write-once."""
     fs, hpath = _fs_and_path(spark, path)
@@ -124,6 +130,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller made itself in this process."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def new_version_name() -> str:
     """Sortable, unique name for one run's output folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -1,80 +1,97 @@
-"""An append-only change log keyed by micro-batch, with snapshots.
+"""A log of changed rows, written by micro-batches and folded into snapshots.
 
-Each micro-batch writes its changed rows into ``<root>/batch=<id>/<version>``
-together with the batch id.  A replayed batch (after a failure) writes a newer
-version of the same batch, which replaces the older one for readers, so the
-sink is idempotent without deleting anything.  Readers resolve the current
-table from the log (see ``latest``).
+Layout below the log's folder: ``from=<n>/`` holds a snapshot of everything before batch
+``n`` (none for 0) and, in ``batch=<id>/``, each batch since.  A reader takes the newest
+``from`` folder with a complete snapshot and opens nothing else, so what it reads depends
+on the current rows and on what came since the last snapshot, not on all batches so far.
 
-``compact`` writes the resolved rows (keeping their batch ids) as a snapshot
-that covers every batch up to a given id; readers then start from the newest
-snapshot and add only later batches, so reads stop growing with the log.
+- A replayed batch writes a newer version of itself, which replaces the older one for
+  readers, or is skipped if the snapshot already holds it.
+- A snapshot that was stopped halfway is never read; the log before it stays in use.
+- Compacting retires the folder before: readers no longer look at it.  It stays until the
+  next compaction for readers that are still busy with it.  Then it is deleted, if this
+  process made it; folders of earlier runs are left for the operator to clear.
+
+One stream at a time writes to a log; any number of readers may follow it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelframe.session import list_subdirs
+from parcelframe.session import list_subdirs, remove_folder
 from parcelframe.sources import versioned
 
-BATCH_COL = "_batch"
+_made: set[str] = set()  # ``from`` folders that this process began
+
+
+def _folder(root: str, first: int) -> str:
+    return f"{root}/from={first:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one micro-batch's changed rows (plus the batch id) as a new version."""
-    out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-    return versioned.write_version(out, f"{root}/batch={int(batch_id):012d}")
+def _starts(spark: SparkSession, root: str) -> list[int]:
+    return [int(name.split("=", 1)[1]) for name in list_subdirs(spark, root) if name.startswith("from=")]
 
 
-def batch_paths(spark: SparkSession, root: str) -> list[str]:
-    paths = []
-    for name in list_subdirs(spark, root):
-        if name.startswith("batch="):
-            path = versioned.latest_complete(spark, f"{root}/{name}")
-            if path:
-                paths.append(path)
-    return paths
+def first_batch(spark: SparkSession, root: str) -> int:
+    """The first batch that the newest complete snapshot does not hold; 0 without one."""
+    for first in sorted(_starts(spark, root), reverse=True):
+        if first and versioned.latest_complete(spark, f"{_folder(root, first)}/snapshot"):
+            return first
+    return 0
 
 
-def _batch_id(path: str) -> int:
-    return int(path.rstrip("/").split("/batch=", 1)[1].split("/", 1)[0])
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Log the changed rows of one micro-batch; a batch that the snapshot holds is skipped."""
+    spark = df.sparkSession
+    first = first_batch(spark, root)
+    if batch_id < first:
+        return
+    if first not in _starts(spark, root):
+        _made.add(_folder(root, first))
+    versioned.write_version(df, f"{_folder(root, first)}/batch={batch_id:012d}")
 
 
-def _snapshot(spark: SparkSession, root: str) -> tuple[str | None, int]:
-    """Newest complete snapshot and the last batch it covers (-1 without one)."""
-    for name in reversed(list_subdirs(spark, f"{root}/snapshot")):
-        if name.startswith("upto="):
-            path = versioned.latest_complete(spark, f"{root}/snapshot/{name}")
-            if path:
-                return path, int(name.split("=", 1)[1])
-    return None, -1
+def log_files(spark: SparkSession, root: str) -> tuple[list[str], int]:
+    """The folders that a reader opens, and the number of the next batch."""
+    first = first_batch(spark, root)
+    folder, following = _folder(root, first), first
+    paths = [versioned.latest_complete(spark, f"{folder}/snapshot")] if first else []
+    for name in list_subdirs(spark, folder):
+        if name.startswith("batch=") and (path := versioned.latest_complete(spark, f"{folder}/{name}")):
+            paths.append(path)
+            following = int(name.split("=", 1)[1]) + 1
+    return paths, following
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every row a reader needs, with its ``_batch``: the newest snapshot plus
-    the batches after it.  Empty when nothing was logged."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-    snap, upto = _snapshot(spark, root)
-    paths = [p for p in batch_paths(spark, root) if _batch_id(p) > upto]
-    if snap:
-        paths = [snap] + paths
-    if not paths:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*paths)
+    """The newest snapshot and all rows logged since; empty when nothing was logged."""
+    paths, _ = log_files(spark, root)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
 
+def compact(spark: SparkSession, root: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Fold the log into a snapshot of its current rows, ``resolve(log)``, and retire what it holds.
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, resolve) -> str | None:
-    """Write ``resolve(log)`` (rows with their ``_batch``) as a snapshot covering
-    every batch logged so far; returns its path, or None for an empty log."""
-    logged = batch_paths(spark, root)
-    if not logged:
+    Returns the snapshot's folder, or None for an empty log.  Without new batches the
+    snapshot there is stays as it is.
+    """
+    paths, following = log_files(spark, root)
+    if not paths:
         return None
-    upto = max(_batch_id(p) for p in logged)
-    snap, covered = _snapshot(spark, root)
-    paths = ([snap] if snap else []) + [p for p in logged if covered < _batch_id(p) <= upto]
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-    current = resolve(spark.read.schema(full).parquet(*paths))
-    return versioned.write_version(current, f"{root}/snapshot/upto={upto:012d}")
+    before = first_batch(spark, root)
+    if following == before:
+        return paths[0]
+    folder = _folder(root, following)
+    if following not in _starts(spark, root):
+        _made.add(folder)
+    snapshot = versioned.write_version(resolve(spark.read.schema(schema).parquet(*paths)), f"{folder}/snapshot")
+    for first in _starts(spark, root):
+        old = _folder(root, first)
+        if first < before and old in _made:
+            remove_folder(spark, old)
+            _made.discard(old)
+    return snapshot

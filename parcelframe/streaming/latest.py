@@ -1,95 +1,57 @@
-"""Each parcel's latest-dated prediction rows, kept current from a stream of sales.
-
-The stream runs one native streaming aggregation keyed by (parcel, sale
-date) that collects the rows of that date; NULL dates never count.  Each
-micro-batch logs the (parcel, date) groups it changed, complete with all
-their rows (see ``changelog``), so a batch costs its own rows and no Python
-runs per row.  Reading resolves, per parcel, its greatest date and that
-group's newest version: a later-arriving row with an earlier date changes
-nothing, one with a later date replaces the parcel's rows, one on the same
-date joins them.
-
-Progress and aggregation state live in the query checkpoint, so a stopped
-stream resumes without losing or repeating rows.
+"""Each parcel's latest-dated prediction rows, and the extract, kept current from a stream of sales.
+
+A micro-batch logs its own latest-dated rows per parcel (see ``changelog``), so it costs its
+own rows and the stream needs no state.  Reading takes, per parcel, the rows at its
+greatest logged date: a later-arriving row with an earlier date changes nothing, one with a
+later date replaces the parcel's rows, one on the same date joins them.  NULL dates never count.
+
+Progress lives in the query checkpoint, so a stopped stream resumes without losing or
+repeating rows.  With ``compact_every`` the log is folded into a snapshot after so many
+batches, while the stream goes on.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from parcelframe import schemas
-from parcelframe.operators.small import collect_if_small
+from parcelframe.operators.joins import latest_per_key
 from parcelframe.plans.extract import build_extract
-from parcelframe.session import files_size
 from parcelframe.sources import versioned
 from parcelframe.sources.tables import Sources
 from parcelframe.streaming import changelog
-from parcelframe.streaming.changelog import BATCH_COL
-
-GROUP_SCHEMA = T.StructType([
-    T.StructField("parcelid", T.LongType(), True),
-    T.StructField("transactiondate", T.DateType(), True),
-    T.StructField("rows", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType(), True),
-        T.StructField("logerror", T.DoubleType(), True)])), True),
-])
-
+from parcelframe.streaming.buckets import Buckets
 
-def date_groups(stream: DataFrame) -> DataFrame:
-    """Streaming (parcel, date) groups with all their rows, updated per micro-batch."""
-    dated = stream.where(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
-    return dated.groupBy("parcelid", "transactiondate").agg(
-        F.collect_list(F.struct("id", "logerror")).alias("rows"))
 
+def resolve_latest(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, "parcelid", "transactiondate")
 
-def _start(groups: DataFrame, sink, checkpoint: str) -> None:
-    query = (groups.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("update").trigger(availableNow=True).start())
-    query.awaitTermination()
 
+def _run(stream: DataFrame, changed: Callable[[DataFrame], DataFrame], schema: T.StructType, log_root: str,
+         checkpoint: str, compact_every: int | None) -> None:
+    """Log ``changed(batch)`` for every micro-batch until the available input is consumed."""
 
-def run_latest(stream: DataFrame, log_root: str, checkpoint: str) -> None:
-    """Run the stream until its available input is consumed, logging changed groups."""
-    _start(date_groups(stream),
-           lambda df, batch_id: changelog.write_batch(df, log_root, batch_id), checkpoint)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(changed(batch), log_root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            changelog.compact(batch.sparkSession, log_root, schema, resolve_latest)
 
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-def resolve_latest(log: DataFrame, keep_batch: bool = False) -> DataFrame:
-    """Rows at each parcel's greatest logged date, from that date's newest batch.
 
-    Both windows are partitioned by parcel, so the log is shuffled once.
-    ``keep_batch`` keeps the batch id, as a snapshot needs.
-    """
-    by_parcel = Window.partitionBy("parcelid")
-    top = log.withColumn("_top", F.max("transactiondate").over(by_parcel))
-    newest = top.withColumn("_newest", F.max(F.when(F.col("transactiondate") == F.col("_top"),
-                                                    F.col(BATCH_COL))).over(by_parcel))
-    kept = newest.where((F.col("transactiondate") == F.col("_top"))
-                        & (F.col(BATCH_COL) == F.col("_newest"))).drop("_top", "_newest")
-    return kept if keep_batch else kept.drop(BATCH_COL)
+def run_latest(stream: DataFrame, log_root: str, checkpoint: str, compact_every: int | None = None) -> None:
+    """Keep the latest-dated prediction rows current."""
+    _run(stream, resolve_latest, schemas.PREDICTIONS, log_root, checkpoint, compact_every)
 
 
 def current_latest(spark: SparkSession, log_root: str) -> DataFrame:
     """The current latest-dated prediction rows: id, parcelid, logerror, transactiondate."""
-    groups = resolve_latest(changelog.read_log(spark, log_root, GROUP_SCHEMA))
-    return groups.select(F.explode("rows").alias("r"), "parcelid", "transactiondate").select(
-        F.col("r.id").alias("id"), "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate")
-
-
-# The saved static side gets one hash bucket of parcels per this many input
-# bytes (at most MAX_BUCKETS); a micro-batch reads only the buckets of the
-# parcels it changed.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
-
-
-def parcel_bucket(buckets: int, col: str = "parcelid") -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    return resolve_latest(changelog.read_log(spark, log_root, schemas.PREDICTIONS))
 
 
 def static_side(static: Sources) -> DataFrame:
@@ -98,43 +60,20 @@ def static_side(static: Sources) -> DataFrame:
     return build_extract(Sources(static.parcels, None, static.lookups), sales=False)
 
 
-def bucket_count(spark: SparkSession, parcels: DataFrame) -> int:
-    size = files_size(spark, parcels.inputFiles())
-    return int(min(MAX_BUCKETS, max(1, math.ceil(size / BYTES_PER_BUCKET))))
-
-
 def run_extract(stream: DataFrame, static: Sources, log_root: str, checkpoint: str,
-                static_root: str, buckets: int | None = None) -> None:
+                static_root: str, buckets: int | None = None, compact_every: int | None = None) -> None:
     """Keep the geolocated extract current.
 
-    The static side is saved once, partitioned by a hash bucket of the parcel.
-    With several buckets, each micro-batch (its size bounded by the stream's
-    trigger settings) is checked for size; a small one is broadcast and reads
-    only the buckets of its parcels, a larger one is joined by shuffle.  With
-    one bucket the batch is joined directly.  The resulting extract rows are
-    logged.
+    The static side is saved once in hash buckets of the parcel, of which a micro-batch
+    reads those of its own parcels.
     """
-    spark = stream.sparkSession
-    buckets = buckets or bucket_count(spark, static.parcels)
-    side_df = static_side(static).withColumn("_bucket", parcel_bucket(buckets))
-    side = spark.read.parquet(versioned.write_version(side_df, static_root, partition_by=("_bucket",)))
-    order = schemas.EXTRACT.fieldNames()
-
-    def sink(groups: DataFrame, batch_id: int) -> None:
-        sales = groups.select("parcelid", "transactiondate", F.explode("rows").alias("r")).select(
-            "parcelid", F.col("r.logerror").alias("logerror"), "transactiondate",
-            parcel_bucket(buckets).alias("_bucket"))
-        rows = collect_if_small(sales) if buckets > 1 else None
-        if rows is None:
-            joined = side.join(sales, ["_bucket", "parcelid"], "inner")
-        else:
-            touched = sorted({r["_bucket"] for r in rows})
-            part = side if len(touched) == buckets else side.where(F.col("_bucket").isin(touched))
-            small = F.broadcast(spark.createDataFrame(rows, sales.schema))
-            joined = part.join(small, ["_bucket", "parcelid"], "inner")
-        changelog.write_batch(joined.select(*order), log_root, batch_id)
-
-    _start(date_groups(stream), sink, checkpoint)
+    side = Buckets.write(static_side(static), "parcelid", static_root, buckets, static.parcels)
+
+    def changed(batch: DataFrame) -> DataFrame:
+        sales = resolve_latest(batch).select("parcelid", "logerror", "transactiondate")
+        return side.joined(sales, "inner").select(*schemas.EXTRACT.fieldNames())
+
+    _run(stream, changed, schemas.EXTRACT, log_root, checkpoint, compact_every)
 
 
 def current_extract(spark: SparkSession, log_root: str) -> DataFrame:
@@ -149,12 +88,10 @@ def write_current_extract(spark: SparkSession, log_root: str, table_root: str) -
 
 
 def compact_latest(spark: SparkSession, log_root: str) -> str | None:
-    """Snapshot the latest-sale change log so later reads skip the batches before it."""
-    return changelog.compact(spark, log_root, GROUP_SCHEMA,
-                             lambda log: resolve_latest(log, keep_batch=True))
+    """Fold the latest-sale log into a snapshot; returns its folder."""
+    return changelog.compact(spark, log_root, schemas.PREDICTIONS, resolve_latest)
 
 
 def compact_extract(spark: SparkSession, log_root: str) -> str | None:
-    """Snapshot the extract change log so later reads skip the batches before it."""
-    return changelog.compact(spark, log_root, schemas.EXTRACT,
-                             lambda log: resolve_latest(log, keep_batch=True))
+    """Fold the extract log into a snapshot; returns its folder."""
+    return changelog.compact(spark, log_root, schemas.EXTRACT, resolve_latest)

@@ -1,7 +1,7 @@
 """Monthly sales count and logerror per county, updated as sales stream in.
 
-Each micro-batch looks up its parcels' county in a materialised parcel ->
-county table, aggregates itself to (county, month) partial sums, and adds
+Each micro-batch looks up its parcels' county in a parcel -> county table, of
+which it reads only the buckets it needs, aggregates itself to (county, month) partial sums, and adds
 them to the previous batch's totals, written as the state of this batch.
 Late rows simply add to their month.  A replayed batch recomputes its state
 from the previous batch's, so the result is exact once per row.
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from parcelframe.session import list_subdirs
 from parcelframe.sources import versioned
+from parcelframe.streaming.buckets import Buckets
 
 STATE_SCHEMA = T.StructType([
     T.StructField("fips", T.LongType(), True),
@@ -26,11 +27,11 @@ STATE_SCHEMA = T.StructType([
 
 def county_by_parcel(parcels: DataFrame) -> DataFrame:
     """Each parcel's county, taken from its lowest-id parcels row."""
-    return parcels.groupBy("parcelid").agg(F.min_by("fips", "id").alias("fips"))
+    return parcels.groupBy("parcelid").agg(F.min_by(F.struct("fips"), "id").getField("fips").alias("fips"))
 
 
-def write_county_map(parcels: DataFrame, root: str) -> str:
-    return versioned.write_version(county_by_parcel(parcels), root)
+def write_county_map(parcels: DataFrame, root: str, buckets: int | None = None) -> Buckets:
+    return Buckets.write(county_by_parcel(parcels), "parcelid", root, buckets, parcels)
 
 
 def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -43,12 +44,12 @@ def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame |
     return None
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, county_map: DataFrame,
+def merge_batch(spark: SparkSession, batch: DataFrame, county_map: Buckets,
                 root: str, batch_id: int) -> str:
     """Add one micro-batch of sales to the totals and write them as this batch's state."""
     sales = batch.where(F.col("transactiondate").isNotNull()).select("parcelid", "logerror",
                                                                      "transactiondate")
-    part = (sales.join(county_map, "parcelid", "left")
+    part = (county_map.joined(sales, "left")
             .groupBy("fips", F.trunc("transactiondate", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("num_sales"), F.sum("logerror").alias("sum_logerror")))
     prev = _state_before(spark, root, batch_id)
@@ -58,7 +59,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, county_map: DataFrame,
     return versioned.write_version(totals.coalesce(1), f"{root}/batch={int(batch_id):012d}")
 
 
-def run_monthly(stream: DataFrame, county_map: DataFrame, root: str, checkpoint: str) -> None:
+def run_monthly(stream: DataFrame, county_map: Buckets, root: str, checkpoint: str) -> None:
     spark = stream.sparkSession
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: merge_batch(spark, df, county_map, root, batch_id))

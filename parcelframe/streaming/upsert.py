@@ -1,53 +1,36 @@
 """Merging batches of new sales into a stored table of each parcel's latest rows.
 
-The stored table is versioned (see ``sources.versioned``); every merge writes
-a new version from the previous one and the batch, then records the batch as
-applied.  Re-merging an applied batch is skipped, and even a merge repeated
-before its record was written gives the same table, because rows are
-de-duplicated by id.
+The table is kept as a snapshot and the batches merged since (see ``changelog``), so a
+merge costs its own rows; every ``COMPACT_EVERY`` merges the snapshot is renewed.  An
+applied batch is recorded by name and never merged twice.  A merge that was stopped before
+its record was written is repeated under the same number, and so replaces itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe import schemas
-from parcelframe.operators.joins import latest_per_key
-from parcelframe.session import path_exists, write_text
-from parcelframe.sources import versioned
+from parcelframe.session import list_files, write_text
+from parcelframe.streaming import changelog
+from parcelframe.streaming.latest import compact_latest, current_latest, resolve_latest
 
-
-def _table(root: str) -> str:
-    return f"{root}/table"
-
-
-def _marker(root: str, batch_name: str) -> str:
-    return f"{root}/applied/{batch_name}"
+COMPACT_EVERY = 8
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The stored table (empty before the first merge)."""
-    df = versioned.read_latest(spark, _table(root), schemas.PREDICTIONS)
-    return df if df is not None else spark.createDataFrame([], schemas.PREDICTIONS)
-
-
-def merge_latest(current_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Latest-dated rows per parcel of both inputs, each id once.
-
-    Both windows are partitioned by parcel, so the merge shuffles once.
-    """
-    rows = current_rows.unionByName(new_rows.select(*schemas.PREDICTIONS.fieldNames()))
-    latest = latest_per_key(rows, "parcelid", "transactiondate")
-    once = Window.partitionBy("parcelid", "id").orderBy("logerror")
-    return latest.withColumn("_n", F.row_number().over(once)).where(F.col("_n") == 1).drop("_n")
+    return current_latest(spark, f"{root}/table")
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_name: str) -> bool:
     """Merge one named batch into the stored table; False when it was already applied."""
-    if path_exists(spark, _marker(root, batch_name)):
+    applied = list_files(spark, f"{root}/applied")
+    if batch_name in applied:
         return False
-    merged = merge_latest(current(spark, root), batch)
-    versioned.write_version(merged, _table(root))
-    write_text(spark, _marker(root, batch_name), batch_name)
+    rows = resolve_latest(batch.select(*schemas.PREDICTIONS.fieldNames()))
+    changelog.write_batch(rows, f"{root}/table", len(applied))
+    write_text(spark, f"{root}/applied/{batch_name}", batch_name)
+    if (len(applied) + 1) % COMPACT_EVERY == 0:
+        compact_latest(spark, f"{root}/table")
     return True

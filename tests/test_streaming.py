@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelframe import schemas
 from parcelframe.operators.joins import latest_per_key
-from parcelframe.streaming import latest, monthly, upsert
+from parcelframe.session import list_subdirs
+from parcelframe.sources import versioned
+from parcelframe.streaming import changelog, latest, monthly, upsert
 
 D = dt.date
 
@@ -60,7 +62,7 @@ def test_monthly_counts_late_rows(spark):
     _feed(spark, f"{root}/feed", BATCHES)
     parcels = spark.createDataFrame([(1, 1, 9101), (2, 2, 9103), (3, 3, None), (9, 1, 9105)],
                                     "id long, parcelid long, fips long")
-    county = monthly.county_by_parcel(parcels)
+    county = monthly.write_county_map(parcels, f"{root}/county", buckets=4)
     monthly.run_monthly(_stream(spark, f"{root}/feed"), county, f"{root}/state", f"{root}/ckpt")
     got = {(r["fips"], r["month"]): (r["num_sales"], round(r["sum_logerror"], 9))
            for r in monthly.current_monthly(spark, f"{root}/state").collect()}
@@ -103,7 +105,7 @@ def test_monthly_resumes_and_updates_months_with_late_rows(spark):
     root = tempfile.mkdtemp(prefix="parcelframe-monthly-resume-")
     parcels = spark.createDataFrame([(1, 1, 9101), (2, 2, 9103), (3, 3, 9105)],
                                     "id long, parcelid long, fips long")
-    county = monthly.county_by_parcel(parcels)
+    county = monthly.write_county_map(parcels, f"{root}/county", buckets=4)
     _feed(spark, f"{root}/feed", BATCHES[:2])
     monthly.run_monthly(_stream(spark, f"{root}/feed"), county, f"{root}/state", f"{root}/ckpt")
     # A late row for January arrives after the stop.
@@ -119,3 +121,62 @@ def test_monthly_resumes_and_updates_months_with_late_rows(spark):
             key = (fips.get(pid), D(d.year, d.month, 1))
             want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def _log(spark, root, batch_id, rows):
+    changelog.write_batch(latest.resolve_latest(spark.createDataFrame(rows, schemas.PREDICTIONS)), root, batch_id)
+
+
+def test_readers_see_the_same_rows_around_a_compaction(spark, monkeypatch):
+    log = tempfile.mkdtemp(prefix="parcelframe-log-")
+    for i in (0, 1):
+        _log(spark, log, i, BATCHES[i])
+    want = _expected(spark, BATCHES[:2])
+    early = latest.current_latest(spark, log)  # a reader that is busy while the log is compacted
+    # Stopped halfway: the snapshot lacks its commit marker.
+    write = versioned.write_version
+    monkeypatch.setattr(versioned, "write_version", lambda df, root, **k: spark.range(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/v-0"))
+    latest.compact_latest(spark, log)
+    monkeypatch.setattr(versioned, "write_version", write)
+    assert _rows(latest.current_latest(spark, log)) == want
+    snapshot = latest.compact_latest(spark, log)
+    assert _rows(spark.read.parquet(snapshot)) == _rows(latest.current_latest(spark, log)) == _rows(early) == want
+    assert latest.compact_latest(spark, log) == snapshot and len(changelog.log_files(spark, log)[0]) == 1
+    # A batch that the snapshot holds is replayed after a stop, then a new one arrives.
+    _log(spark, log, 1, BATCHES[1])
+    assert _rows(latest.current_latest(spark, log)) == want
+    _log(spark, log, 2, BATCHES[2])
+    _log(spark, log, 2, BATCHES[2])
+    assert _rows(latest.current_latest(spark, log)) == _expected(spark, BATCHES)
+
+
+def test_what_readers_open_does_not_grow_with_the_batches(spark):
+    root = tempfile.mkdtemp(prefix="parcelframe-many-")
+    batches = [[(i, i % 3, i / 10, D(2017, 1, 1 + i % 4))] for i in range(12)]
+    _feed(spark, f"{root}/feed", batches)
+    latest.run_latest(_stream(spark, f"{root}/feed"), f"{root}/log", f"{root}/ckpt", compact_every=3)
+    assert len(changelog.log_files(spark, f"{root}/log")[0]) == 1
+    assert len(list_subdirs(spark, f"{root}/log")) == 2  # the snapshot in use and the one before
+    assert _rows(latest.current_latest(spark, f"{root}/log")) == _expected(spark, batches)
+
+
+def test_folders_of_an_earlier_run_are_never_deleted(spark, monkeypatch):
+    log = tempfile.mkdtemp(prefix="parcelframe-earlier-")
+    for i in range(3):
+        _log(spark, log, i, BATCHES[i])
+        monkeypatch.setattr(changelog, "_made", set())  # as if another process went on
+        latest.compact_latest(spark, log)
+    assert len(list_subdirs(spark, log)) == 4
+    assert _rows(latest.current_latest(spark, log)) == _expected(spark, BATCHES)
+
+
+def test_stream_keeps_no_state(spark):
+    root = tempfile.mkdtemp(prefix="parcelframe-state-")
+    _feed(spark, f"{root}/feed", BATCHES)
+    latest.run_latest(_stream(spark, f"{root}/feed"), f"{root}/log", f"{root}/ckpt")
+    assert "state" not in list_subdirs(spark, f"{root}/ckpt")
