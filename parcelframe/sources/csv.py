@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,14 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, root: str) -> str:
-    """Write ``df`` as headed CSV files in a new version folder below ``root``."""
-    return versioned.write_version(df, root, fmt="csv", **_COMMON)
+    """Export ``df`` as headed CSV files below ``root``, in place of the export before.
+
+    The new files are complete before the old ones go.  Of those, only exports of this
+    process are deleted; readers never look at any but the newest.
+    """
+    path = versioned.write_version(df, root, fmt="csv", **_COMMON)
+    versioned.remove_own_older(df.sparkSession, root, path)
+    return path
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,36 @@ class CsvRead:
     rejected: DataFrame
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all files with their place, and whether their number of quotes is odd."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd"), "value")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Whole records (file, first, value) where quoted text holds line breaks.
+
+    A record of several lines begins and ends with an odd number of quotes, so counting
+    the odd lines before a line tells whether it continues a record, and which.  The
+    count is taken within each block of a file and carried on by the sums of the blocks.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("n"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("n").over(
+        Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias("before"))
+    within = Window.partitionBy("file", "block").orderBy("at")
+    placed = lines.withColumn("count", F.coalesce(F.sum("odd").over(within.rowsBetween(*earlier)), F.lit(0))) \
+        .withColumn("first", (F.col("block") == 0) & (F.row_number().over(within) == 1)) \
+        .join(blocks, ["file", "block"]).withColumn("count", F.col("count") + F.col("before"))
+    several = (F.col("odd") == 1) | (F.col("count") % 2 == 1)
+    parts = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
+    joined = placed.where(several).groupBy("file", F.floor(F.col("count") / 2)).agg(
+        F.max("first").alias("first"), F.array_join(F.transform(parts, lambda x: x.value), "\n").alias("value"))
+    return placed.where(~several).select("file", "first", "value").unionByName(joined.select("file", "first", "value"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
     """Read headed CSV with ``schema``; rows that fail to parse go to ``rejected``.
 
@@ -50,13 +86,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
     the raw text of each bad row in ``_corrupt_record`` next to whatever of
     its fields did parse.  Spark parses the file again for every query of
     ``rejected``; write it with ``quarantine`` rather than counting it directly.
+
+    Several tasks share a large file, also if quoted text in it holds line breaks.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (spark.read.format("csv").options(**_COMMON)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-           .option("enforceSchema", "false")
-           .option("multiLine", "true")  # quoted text may hold line breaks
-           .schema(with_corrupt).load(path))
+    options = {**_COMMON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    lines = _lines(spark, path)
+    if lines.where("odd = 1").isEmpty():
+        raw = spark.read.format("csv").options(**options).option("enforceSchema", "false").schema(with_corrupt).load(path)
+    else:
+        records = _records(lines).withColumn("value", F.regexp_replace("value", "\r$", "")).where("value != ''")
+        names = ",".join(schema.fieldNames())
+        wrong = records.where(F.col("first") & (F.replace("value", F.lit('"'), F.lit("")) != names)).select("file").first()
+        if wrong:
+            raise ValueError(f"the header of {wrong[0]} is not {names}")
+        parsed = F.from_csv("value", with_corrupt.simpleString()[len("struct<"):-1].replace(":", " "), options)
+        raw = records.where(~F.col("first")).select(parsed.alias("_row")).select("_row.*")
     # Spark parses only the columns that a query uses; this one uses all, so that a bad
     # cell rejects its row whatever is selected afterwards.
     every = F.size(F.array(*[F.col(f"`{f.name}`").cast("string") for f in schema.fields])) == len(schema.fields)

@@ -4,6 +4,7 @@ import os
 import tempfile
 import datetime as dt
 
+import pytest
 from pyspark.sql import types as T
 
 from parcelframe import schemas
@@ -80,3 +81,35 @@ def test_full_extract_survives_csv(spark, odd):
     back = csv.read_csv(spark, path, schemas.EXTRACT).rows
     assert [f.dataType for f in back.schema] == [f.dataType for f in schemas.EXTRACT]
     assert back.exceptAll(ex).count() == 0 and ex.exceptAll(back).count() == 0
+
+
+def test_a_second_export_replaces_the_first(spark):
+    root = _scratch() + "/export"
+    for n in (3, 5):
+        path = csv.write_csv(spark.range(n), root)
+    assert os.listdir(root) == [os.path.basename(path)]
+    assert csv.read_csv(spark, path, T.StructType([T.StructField("id", T.LongType())])).rows.count() == 5
+
+
+def test_a_large_file_with_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    # Made up: long texts with line breaks, blank lines, quotes and lone quotes, so that blocks of the file end within them.
+    texts = [None, "plain", 'a "b" c', "two\nlines", '"\n"\n\n,x\r\ny', "\n" * 40, 'say "\nno', "z" * 300, " é "]
+    rows = [(i, texts[i % len(texts)], i / 7, None) for i in range(900)]
+    path = csv.write_csv(spark.createDataFrame(rows, SCHEMA).coalesce(1), str(tmp_path / "big"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert csv._lines(spark, path).rdd.getNumPartitions() > 5
+        read = csv.read_csv(spark, path, SCHEMA)
+        assert sorted(map(tuple, read.rows.collect())) == rows
+        assert read.rejected.count() == 0
+        plain = csv.write_csv(spark.createDataFrame(rows[:2] * 400, SCHEMA).coalesce(1), str(tmp_path / "plain"))
+        assert csv.read_csv(spark, plain, SCHEMA).rows.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_wrong_header_is_refused_also_with_line_breaks(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('id,text,x,d\n1,"a\nb",2.0,\n')  # made up: the second column has another name
+    with pytest.raises(ValueError):
+        csv.read_csv(spark, str(tmp_path / "x.csv"), SCHEMA)
