@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelframe.functions.columns import is_missing, is_present, missing_count, quoted
-from parcelframe.operators.quantiles import exact_quantiles, approx_quantiles, to_long
+from parcelframe.operators.quantiles import summarize_columns
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -93,18 +93,10 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None,
     value has count 0 and NULL statistics.
     """
     cols = numeric_columns(df) if columns is None else list(columns)
-    long = to_long(df, cols)
-    moments = {"mean": F.avg("value"), "std": F.stddev_samp("value"), "min": F.min("value"),
-               "max": F.max("value")}
-    fn = exact_quantiles if exact else approx_quantiles
-    stats = fn(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-               extra=moments)
-    index = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
-                                            "column_name string, _pos int")
-    return (F.broadcast(index).join(stats, "column_name", "left")
-            .select("_pos", "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
-                    "mean", "std", "min", "q1", "median", "q3", "max")
-            .orderBy("_pos").drop("_pos"))
+    found = summarize_columns(df, cols, [0.25, 0.5, 0.75], exact)
+    rows = [(c, s.n, s.mean, s.std, s.min, *s.quantiles, s.max) for c, s in found.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count bigint, mean double, std double, min double, "
+                                                 "q1 double, median double, q3 double, max double")
 
 
 def mean_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:

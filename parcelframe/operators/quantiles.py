@@ -16,7 +16,9 @@ full range instead, which is small by the same token.  The result is exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,6 +220,84 @@ def approx_quantiles(long: DataFrame, keys: Sequence[str], value: str,
                       *extra)
 
 
+@dataclass(frozen=True)
+class Summary:
+    """Figures of the present values of one column; None where there are too few."""
+
+    n: int
+    mean: float | None
+    std: float | None
+    min: float | None
+    max: float | None
+    quantiles: tuple[float | None, ...]
+
+
+# Tables of at most this many cells in the wanted columns are answered by Spark's exact
+# ``percentile``, whose buffers then hold at most this many distinct values.
+DIRECT_MAX_CELLS = 8_000_000
+
+
+def summarize_columns(df: DataFrame, columns: Iterable[str], probs: Sequence[float], exact: bool = True,
+                      accuracy: int = DEFAULT_ACCURACY, direct_max: int = DIRECT_MAX_CELLS) -> dict[str, Summary]:
+    """Count, moments and quantiles of whole columns, all from one wide aggregate of the table.
+
+    Exact quantiles of a large table take two more scans.  The first aggregate then gives
+    approximate bounds around each target rank, the second counts the values below them,
+    and the third ranks the few values between them.  No row is multiplied by the columns.
+    """
+    cols, probs = list(columns), [float(p) for p in probs]
+    values = [F.when(is_present(c, df.schema[c].dataType), quoted(c).cast("double")) for c in cols]
+    direct = exact and df.count() * len(cols) <= direct_max
+    eps = 3.0 / accuracy
+    bounds = [max(p - eps, 0.0) for p in probs] + [min(p + eps, 1.0) for p in probs]
+    aggs = []
+    for i, v in enumerate(values):
+        found = (F.percentile(v, probs) if direct
+                 else F.percentile_approx(v, bounds if exact else probs, accuracy))
+        aggs.append(F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                             F.min(v).alias("min"), F.max(v).alias("max"), found.alias("q")).alias(f"_s{i}"))
+    row = df.agg(*aggs).first() if cols else []
+    none = (None,) * len(probs)
+    quantiles = [tuple(s["q"]) if s["q"] else none for s in row]
+    if exact and not direct:
+        quantiles = _between_bounds(df, values, row, probs)
+    return {c: Summary(s["n"], s["mean"], s["std"], s["min"], s["max"], q) for c, s, q in zip(cols, row, quantiles)}
+
+
+def _between_bounds(df: DataFrame, values: list[Column], stats: Sequence, probs: list[float]) -> list[tuple]:
+    """Exact quantiles from approximate bounds; one that misses its rank raises an error."""
+    k = len(probs)
+    slots = []  # column, lower and upper bound, target position
+    for i, s in enumerate(stats):
+        for j, p in enumerate(probs if s["n"] else []):
+            low = s["min"] if p == 0 else min(s["q"][j], s["q"][k + j])
+            high = s["max"] if p == 1 else s["q"][k + j]
+            slots.append((i, low, high, p * (s["n"] - 1)))
+    if not slots:
+        return [(None,) * k] * len(values)
+    below = df.agg(*[F.count_if(values[i] < low).alias(f"_b{at}") for at, (i, low, *_) in enumerate(slots)]).first()
+    cells = [F.when((values[i] >= low) & (values[i] <= high), F.struct(F.lit(at).alias("slot"), values[i].alias("v")))
+             for at, (i, low, high, _) in enumerate(slots)]
+    counts = df.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).groupBy("c.slot", "c.v").agg(
+        F.count(F.lit(1)).alias("n"))
+    place = df.sparkSession.createDataFrame(
+        [(at, below[at], math.floor(pos), math.ceil(pos)) for at, (*_, pos) in enumerate(slots)],
+        "slot int, below long, first long, second long")
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy("slot").orderBy("v"))
+    ranked = counts.join(F.broadcast(place), "slot").withColumn("end", upto).withColumn("begin", F.col("end") - F.col("n"))
+    holds = lambda rank: F.max(F.when((F.col("begin") <= F.col(rank)) & (F.col(rank) < F.col("end")), F.col("v")))
+    found = {r[0]: r for r in ranked.groupBy("slot").agg(holds("first").alias("a"), holds("second").alias("b")).collect()}
+    out = [[None] * k for _ in values]
+    filled = [0] * len(values)
+    for at, (i, *_, pos) in enumerate(slots):
+        _, a, b = found.get(at, (at, None, None))
+        if a is None or b is None:
+            raise RuntimeError("quantile bounds missed their target rank")
+        out[i][filled[i]] = a + (pos - math.floor(pos)) * (b - a)
+        filled[i] += 1
+    return [tuple(q) for q in out]
+
+
 def column_quantiles(df: DataFrame, columns: Iterable[str], probs: Sequence[float],
                      names: Sequence[str] | None = None, exact: bool = True,
                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -225,9 +305,9 @@ def column_quantiles(df: DataFrame, columns: Iterable[str], probs: Sequence[floa
 
     Columns: ``column_name``, ``n`` and one per probability.
     """
-    long = to_long(df, list(columns))
-    fn = exact_quantiles if exact else approx_quantiles
-    return fn(long, ["column_name"], "value", probs, names, accuracy)
+    names = list(names) if names is not None else [_prob_name(float(p)) for p in probs]
+    rows = [(c, s.n, *s.quantiles) for c, s in summarize_columns(df, columns, probs, exact, accuracy).items() if s.n]
+    return df.sparkSession.createDataFrame(rows, "column_name string, n bigint, " + ", ".join(f"{n} double" for n in names))
 
 
 def quantile_values(df: DataFrame, columns: Iterable[str], probs: Sequence[float],
@@ -236,8 +316,4 @@ def quantile_values(df: DataFrame, columns: Iterable[str], probs: Sequence[float
 
     A column with no present value maps to ``None`` for every probability.
     """
-    cols = list(columns)
-    names = [f"_p{i}" for i in range(len(probs))]
-    rows = column_quantiles(df, cols, probs, names, exact).collect()
-    found = {r["column_name"]: [r[n] for n in names] for r in rows}
-    return {c: found.get(c, [None] * len(probs)) for c in cols}
+    return {c: list(s.quantiles) for c, s in summarize_columns(df, columns, probs, exact).items()}

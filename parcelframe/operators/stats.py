@@ -43,11 +43,21 @@ def one_sample_ttest(df: DataFrame, value: str, subgroup: Column,
 def two_sample_ttest(df: DataFrame, value: str, group_a: Column, group_b: Column,
                      name_a: str, name_b: str) -> DataFrame:
     """Two-tailed two-sample t-tests of ``value``: pooled and Welch, in one row."""
-    v = quoted(value)
-    agg = df.agg(
+    figures = df.agg(_two_samples(quoted(value), group_a, group_b, name_a, name_b).alias("s")).select("s.*")
+    return _compare_means(figures)
+
+
+def _two_samples(v: Column, group_a: Column, group_b: Column, name_a: str, name_b: str) -> Column:
+    """Aggregated figures of both groups, as one struct."""
+    return F.struct(
+        F.lit(name_a).alias("group_a"), F.lit(name_b).alias("group_b"),
         F.count_if(group_a & v.isNotNull()).alias("n_a"), F.count_if(group_b & v.isNotNull()).alias("n_b"),
         F.avg(F.when(group_a, v)).alias("mean_a"), F.avg(F.when(group_b, v)).alias("mean_b"),
         F.var_samp(F.when(group_a, v)).alias("_va"), F.var_samp(F.when(group_b, v)).alias("_vb"))
+
+
+def _compare_means(agg: DataFrame) -> DataFrame:
+    """Both t-tests for each row of two-sample figures."""
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     va, vb = F.col("_va"), F.col("_vb")
     ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
@@ -59,7 +69,7 @@ def two_sample_ttest(df: DataFrame, value: str, group_a: Column, group_b: Column
     df_welch = F.try_divide(F.pow(se2_a + se2_b, 2),
                             F.pow(se2_a, 2) / (na - 1) + F.pow(se2_b, 2) / (nb - 1))
     out = agg.select(
-        F.lit(name_a).alias("group_a"), F.lit(name_b).alias("group_b"), "n_a", "n_b", "mean_a", "mean_b",
+        "group_a", "group_b", "n_a", "n_b", "mean_a", "mean_b",
         F.when(ok, t_pooled).alias("t_pooled"), F.when(ok, na + nb - 2).alias("df_pooled"),
         F.when(ok, t_welch).alias("t_welch"), F.when(ok, df_welch).alias("df_welch"))
     out = out.withColumn("p_pooled", _t_p(F.col("t_pooled"), F.col("df_pooled")))
@@ -74,17 +84,24 @@ def pearson_tests(df: DataFrame, features: Sequence[str], target: str) -> DataFr
     One row per feature: feature, n, r, t = r sqrt((n-2)/(1-r^2)), df = n-2,
     p_value.  A constant column gives NULL r; |r| = 1 gives p_value 0.
     """
-    y = quoted(target)
-    aggs = []
-    for i, f in enumerate(features):
-        x = quoted(f).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"_n{i}"), F.regr_sxx(y, x).alias(f"_xx{i}"),
-                 F.regr_syy(y, x).alias(f"_yy{i}"), F.regr_sxy(y, x).alias(f"_xy{i}")]
-    wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"_n{i}").alias("n"), F.col(f"_xx{i}").alias("sxx"),
-                 F.col(f"_yy{i}").alias("syy"), F.col(f"_xy{i}").alias("sxy"))
-        for i, f in enumerate(features)])).alias("s")).select("s.*")
+    aggs = [_products(f, quoted(target)).alias(f"_s{i}") for i, f in enumerate(features)]
+    return _correlate(_stacked(df.agg(*aggs)))
+
+
+def _stacked(wide: DataFrame) -> DataFrame:
+    """One row for each struct of a single row of like structs."""
+    return wide.select(F.explode(F.array(*wide.columns)).alias("s")).select("s.*")
+
+
+def _products(feature: str, y: Column) -> Column:
+    """Count and centred sums of products of a feature and the target, as one struct."""
+    x = quoted(feature).cast("double")
+    return F.struct(F.lit(feature).alias("feature"), F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
+                    F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+
+
+def _correlate(long: DataFrame) -> DataFrame:
+    """Correlation and its test for each row of sums of products."""
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     out = long.select("feature", "n", r.alias("r"), (F.col("n") - 2).cast("double").alias("df"))
@@ -95,6 +112,25 @@ def pearson_tests(df: DataFrame, features: Sequence[str], target: str) -> DataFr
     return out.select("feature", "n", "r", "t", "df", "p_value")
 
 
+def screen(df: DataFrame, flags: Sequence[str], measures: Sequence[str], target: str) -> DataFrame:
+    """Pooled t-test of ``target`` between 1 and 0 of each flag, and correlation test of each measure.
+
+    One aggregate of the table feeds all tests.  One row per feature: feature, test,
+    statistic, df, p_value and r (NULL for flags).
+    """
+    y = quoted(target)
+    names = [f"_f{i}" for i in range(len(flags))], [f"_m{i}" for i in range(len(measures))]
+    wide = df.agg(*[_two_samples(y, quoted(f) == 1, quoted(f) == 0, f, "").alias(a) for f, a in zip(flags, names[0])],
+                  *[_products(m, y).alias(a) for m, a in zip(measures, names[1])])
+    wide = df.sparkSession.createDataFrame(wide.collect(), wide.schema)
+    means, products = (_stacked(wide.select(*part)) for part in names)
+    tests = _compare_means(means).select(
+        F.col("group_a").alias("feature"), F.lit("ttest").alias("test"), F.col("t_pooled").alias("statistic"),
+        F.col("df_pooled").alias("df"), F.col("p_pooled").alias("p_value"), F.lit(None).cast("double").alias("r"))
+    return tests.unionByName(_correlate(products).select(
+        "feature", F.lit("pearson").alias("test"), F.col("t").alias("statistic"), "df", "p_value", "r"))
+
+
 def chi_squared_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     """Chi-squared test of independence of two categorical columns (no continuity correction).
 

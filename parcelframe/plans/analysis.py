@@ -90,23 +90,8 @@ SCREEN_MEASURES = (
 def screen_features(spark: SparkSession, source_dir: str, alpha: float = 0.05) -> DataFrame:
     """Pooled t-tests for flags and Pearson tests for measures; keep those rejecting at alpha."""
     train = _train(model_ready(spark, source_dir))
-    train = features.threshold_flags(train, "calculatedfinishedsquarefeet", config.SIZE_CUT,
-                                     "above_or_equal_3ksqft", "below_3ksqft")
-    parts = []
-    for f in SCREEN_FLAGS:
-        if f not in train.columns:
-            continue
-        t = stats.two_sample_ttest(train, TARGET, F.col(f) == 1, F.col(f) == 0, "1", "0")
-        parts.append(t.select(F.lit(f).alias("feature"), F.lit("ttest").alias("test"),
-                              F.col("t_pooled").alias("statistic"), F.col("df_pooled").alias("df"),
-                              F.col("p_pooled").alias("p_value"), F.lit(None).cast("double").alias("r")))
-    measures = [m for m in SCREEN_MEASURES if m in train.columns]
-    p = stats.pearson_tests(train, measures, TARGET)
-    parts.append(p.select("feature", F.lit("pearson").alias("test"), F.col("t").alias("statistic"),
-                          "df", "p_value", "r"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    train = _with_all(size_flags_model_ready(train), [*SCREEN_FLAGS, *SCREEN_MEASURES])
+    out = stats.screen(train, SCREEN_FLAGS, SCREEN_MEASURES, TARGET)
     return out.withColumn("selected", F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)))
 
 
@@ -263,9 +248,8 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_profile(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
     """Logerror count, mean and deviation per equal-width feature bin and grouping value."""
-    train = _train(model_ready(spark, source_dir))
-    feats = [f for f in config.PROFILE_FEATURES if f in train.columns]
-    hues = [h for h in config.PROFILE_HUES if h in train.columns]
+    feats, hues = config.PROFILE_FEATURES, config.PROFILE_HUES
+    train = _with_all(_train(model_ready(spark, source_dir)), [*feats, *hues])
     ranges = train.agg(*[F.min(f).alias(f"_lo{i}") for i, f in enumerate(feats)],
                        *[F.max(f).alias(f"_hi{i}") for i, f in enumerate(feats)]).first()
     feat_structs = []

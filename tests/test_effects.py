@@ -7,7 +7,7 @@ import pytest
 
 from parcelframe import config
 from parcelframe.functions.distributions import t_two_sided
-from parcelframe.operators import models
+from parcelframe.operators import models, stats
 from parcelframe.plans import analysis, prepare
 
 
@@ -69,3 +69,23 @@ def test_model_ready_rows_know_their_extract_row(spark, odd):
     assert rows.count() == prepare.model_ready(spark, odd).count()
     parcels = spark.read.parquet(f"{odd}/parcels.parquet").select("id", "parcelid")
     assert rows.join(parcels, (rows.origin_id == parcels.id) & (rows.parcelid == parcels.parcelid)).count() == rows.count()
+
+
+def test_screening_reads_the_rows_once(spark, sf001, monkeypatch):
+    train = prepare.model_ready(spark, sf001).where("split = 'train'")
+    calls = []
+    aggregate = type(train).agg
+    monkeypatch.setattr(type(train), "agg", lambda self, *a: calls.append(self) or aggregate(self, *a))
+    rows = stats.screen(train, ["has_pool", "more_than_two_bath"], ["taxamount", "roomcnt"], "logerror").collect()
+    assert len(calls) == 1 and [r.feature for r in rows] == ["has_pool", "more_than_two_bath", "taxamount", "roomcnt"]
+    alone = stats.pearson_tests(train, ["taxamount"], "logerror").first()
+    assert (rows[2].r, rows[2].p_value) == (alone.r, alone.p_value)
+
+
+def test_a_pruned_feature_is_reported_not_skipped(spark, sf001, monkeypatch):
+    sparse = prepare.model_ready(spark, sf001).drop("taxamount", "more_than_two_bath")
+    monkeypatch.setattr(analysis, "model_ready", lambda *_: sparse)
+    rows = {r.feature: r for r in analysis.screen_features(spark, sf001).collect()}
+    assert len(rows) == 14 and rows["taxamount"].r is None and not rows["more_than_two_bath"].selected
+    with pytest.raises(ValueError, match="more_than_two_bath"):
+        analysis.fit_linear_model(spark, sf001)

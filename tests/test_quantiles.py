@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.operators.quantiles import (approx_quantiles, column_quantiles, exact_quantiles,
-                                             quantile_values, to_long)
+                                             quantile_values, summarize_columns, to_long)
+from parcelframe.operators.profile import describe
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -71,3 +72,28 @@ def test_column_without_values_maps_to_none(spark):
     q = quantile_values(df, ["a", "b"], [0.5])
     assert q == {"a": [None], "b": [1.5]}
     assert column_quantiles(df, ["a"], [0.5]).count() == 0
+
+
+@pytest.mark.parametrize("direct_max", [0, 10**9])
+def test_whole_columns_equal_numpy_on_both_paths(spark, direct_max):
+    rng = np.random.default_rng(0)
+    a, b = rng.lognormal(size=60_000), rng.integers(0, 5, 60_000)
+    rows = [(float(x) if i % 7 else None, int(y), float("nan"), None if i else 3) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b int, c double, d int")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = summarize_columns(df, ["a", "b", "c", "d"], probs, accuracy=500, direct_max=direct_max)
+    for name, values in (("a", a[np.arange(60_000) % 7 > 0]), ("b", b), ("d", np.array([3]))):
+        assert np.allclose(got[name].quantiles, np.quantile(values, probs), rtol=1e-12)
+        assert got[name].n == len(values) and np.isclose(got[name].mean, values.mean())
+    assert got["c"].n == 0 and got["c"].mean is None and got["c"].quantiles == (None,) * 5
+
+
+def test_describe_reads_the_table_once_and_multiplies_no_row(spark, monkeypatch):
+    plans = []
+    df = spark.range(100).selectExpr("id", "id * 2 as b")
+    aggregate = type(df).agg
+    monkeypatch.setattr(type(df), "agg", lambda self, *a: plans.append(aggregate(self, *a)) or plans[-1])
+    assert [r.median for r in describe(df).collect()] == [49.5, 99.0]
+    assert len(plans) == 1
+    plan = plans[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range") == 1 and "Expand" not in plan and "Generate" not in plan
