@@ -148,6 +148,41 @@ class Moments:
         return LinearModel(tuple(feats), intercept, tuple(float(b) for b in beta), self.n)
 
 
+    def error(self, model: LinearModel, target: str) -> float:
+        """Root mean squared error of a model over these rows, without reading them again."""
+        idx = [self.columns.index(f) for f in model.features]
+        t, b = self.columns.index(target), np.array(model.coefficients)
+        bias = self.means[t] - model.intercept - self.means[idx] @ b
+        spread = self.cov[t, t] - 2 * b @ self.cov[idx, t] + b @ self.cov[np.ix_(idx, idx)] @ b
+        return math.sqrt(max(spread, 0.0) + bias**2)
+
+    def independent(self, features: Sequence[str]) -> bool:
+        """Whether no feature follows linearly from the others and a constant."""
+        idx = [self.columns.index(f) for f in features]
+        cov = self.cov[np.ix_(idx, idx)]
+        sd = np.sqrt(np.diag(cov))
+        return bool((sd > 0).all() and np.linalg.eigvalsh(cov / np.outer(sd, sd))[0] > DEPENDENT)
+
+
+def forward_selection(train: Moments, validate: Moments, candidates: Sequence[str], target: str) -> list[LinearModel]:
+    """Models that grow by the candidate with the lowest error on ``validate``, until none lowers it.
+
+    The first has no feature.  Errors within a relative 1e-9 are equal, and the first name
+    wins.  A candidate that depends on the features before it is passed over.
+    """
+    models = [train.solve([], target)]
+    least = validate.error(models[0], target)
+    while True:
+        chosen = models[-1].features
+        tried = [train.solve([*chosen, c], target) for c in sorted(set(candidates) - set(chosen))
+                 if train.independent([*chosen, c])]
+        errors = [validate.error(m, target) for m in tried]
+        if not errors or min(errors) >= least * (1 - 1e-9):
+            return models
+        models.append(next(m for m, e in zip(tried, errors) if e <= min(errors) * (1 + 1e-9)))
+        least = validate.error(models[-1], target)
+
+
 @dataclass(frozen=True)
 class Effect:
     """Coefficient of one term of a regression with its uncertainty; None where it cannot be told."""
@@ -170,11 +205,11 @@ def joint_effects(train: DataFrame, features: Sequence[str], target: str) -> lis
     moments = Moments.of(train, [*feats, target])
     k, dof = len(feats), moments.n - len(feats) - 1
     cov = moments.cov[:k, :k]
-    sd = np.sqrt(np.diag(cov))
-    if dof < 1 or not (sd > 0).all() or np.linalg.eigvalsh(cov / np.outer(sd, sd))[0] <= DEPENDENT:
+    if dof < 1 or not moments.independent(feats):
         return [Effect(term, None, None, None, dof, None) for term in ("intercept", *feats)]
     fit = moments.solve(feats, target)
     rest = train.dropna(subset=[*feats, target]).agg(F.sum(F.pow(quoted(target) - fit.prediction(), 2))).first()[0]
+    sd = np.sqrt(np.diag(cov))
     spread = np.linalg.inv(cov / np.outer(sd, sd)) / np.outer(sd, sd) / moments.n
     means = moments.means[:k]
     errors = np.sqrt(rest / dof * np.append(1 / moments.n + means @ spread @ means, np.diag(spread)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe import config
-from parcelframe.operators import features, models, stats
+from parcelframe.operators import features, models, segments, stats
 from parcelframe.operators.cluster import KMeansFit, fit_kmeans, kmeans_cost_sweep
 from parcelframe.operators.joins import filter_not_null
 from parcelframe.operators.profile import numeric_columns
@@ -454,6 +454,52 @@ def feature_effects(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "p_value double")
 
 
+def _describing(df: DataFrame) -> list[str]:
+    """Numeric columns that describe a home, not its place in some register."""
+    return [c for c in numeric_columns(df, exclude=("parcelid", TARGET, "fips")) if "census" not in c and "regionid" not in c]
+
+
+def mispriced_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to eight segments of homes that differ most in logerror on train, and how validate rows confirm them.
+
+    One row per part, the whole included, with the division that splits it, if any.
+    """
+    df = model_ready(spark, source_dir)
+    divisions = {d.node: d for d in segments.fit_segments(_train(df), _describing(df), TARGET)}
+    counts = df.where("split != 'test'").groupBy(segments.node_of(list(divisions.values())).alias("node"), "split").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(TARGET).alias("s")).collect()
+    found: dict[int, dict] = {}
+    for node, split, n, total in counts:
+        while node:  # a part's rows are also those of the parts around it
+            held = found.setdefault(node, {"train": (0, 0.0), "validate": (0, 0.0)})
+            held[split] = (held[split][0] + n, held[split][1] + total)
+            node //= 2
+    rows = []
+    for node, held in found.items():
+        d, (n, s), (m, t) = divisions.get(node), held["train"], held["validate"]
+        rows.append((node, d and d.feature, d and d.threshold, n, s / n if n else None, m, t / m if m else None))
+    return spark.createDataFrame(rows, "node int, feature string, threshold double, num_rows bigint, mean_logerror double, "
+                                       "num_validate bigint, mean_validate double")
+
+
+def select_model_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logerror model built feature by feature, each time adding the one that helps most on validate.
+
+    All fits and choices come from one pass over train and one over validate; test rows only
+    show the error at the end.
+    """
+    df = size_flags_model_ready(model_ready(spark, source_dir))
+    names = [*_describing(model_ready(spark, source_dir)), "above_or_equal_3ksqft"]
+    train, validate = (models.Moments.of(df.where(F.col("split") == part), [*names, TARGET]) for part in ("train", "validate"))
+    fits = models.forward_selection(train, validate, names, TARGET)
+    errors = models.compare_models(df, TARGET, {str(step): fit.prediction() for step, fit in enumerate(fits)})
+    added = spark.createDataFrame([(step, fit.features[-1] if step else None) for step, fit in enumerate(fits)],
+                                  "step int, feature string")
+    wide = errors.groupBy(F.col("model").cast("int").alias("step")).agg(
+        *[F.max(F.when(F.col("split") == part, F.col("rmse"))).alias(f"{part}_rmse") for part in ("train", "validate", "test")])
+    return added.join(wide, "step").select("step", "feature", "train_rmse", "validate_rmse", "test_rmse")
+
+
 def score_unsold_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected logerror of every located single-family parcel without a dated sale; the rows are written.
 

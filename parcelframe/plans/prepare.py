@@ -61,13 +61,16 @@ def wrangle_features(extract: DataFrame) -> DataFrame:
 
     The ``ORIGIN`` columns are carried along and take no part in pruning, fits or fills.
     """
-    df = single_family(extract).withColumns({new: F.col(old) for old, new in ORIGIN.items()})
+    return missing.prune_missing(_featured(single_family(extract)), config.COLUMN_PRESENT_SHARE,
+                                 config.ROW_PRESENT_SHARE, keep=("parcelid", *ORIGIN.values()))
+
+
+def _featured(extract: DataFrame) -> DataFrame:
+    df = extract.withColumns({new: F.col(old) for old, new in ORIGIN.items()})
     df = df.drop(*config.PREPARE_DROP, *config.WRANGLE_DROP)
     df = features.add_parcel_features(df)
     df = missing.fill_constants(df, {"heatingorsystemdesc": "None", "hashottuborspa": 0})
-    df = features.bools_to_int(df)
-    return missing.prune_missing(df, config.COLUMN_PRESENT_SHARE, config.ROW_PRESENT_SHARE,
-                                 keep=("parcelid", *ORIGIN.values()))
+    return features.bools_to_int(df)
 
 
 def trim_wrangled(df: DataFrame) -> DataFrame:
@@ -80,9 +83,9 @@ def trim_wrangled(df: DataFrame) -> DataFrame:
     return kept.drop(*cutoffs)
 
 
-def fit_and_fill(df: DataFrame) -> DataFrame:
-    """Step 4: fit the fills on train rows and apply them to every split."""
-    train = df.where(F.col("split") == "train")
+def fit_and_fill(df: DataFrame, train: DataFrame | None = None) -> DataFrame:
+    """Step 4: fit the fills on train rows (by default those of ``df``) and apply them to every row."""
+    train = df.where(F.col("split") == "train") if train is None else train
     med_cols = [c for c in config.MEDIAN_FILL_COLUMNS if c in df.columns]
     out = missing.MedianFill.fit(train, med_cols).apply(df, as_double=True)
     if config.MODE_FILL_COLUMN in df.columns:
@@ -115,6 +118,33 @@ def build_model_ready(extract: DataFrame, keep: list | None = None) -> DataFrame
     return missing.drop_incomplete_rows(df, [c for c in df.columns if c not in ORIGIN.values()])
 
 
+def trace_rows(extract: DataFrame) -> DataFrame:
+    """Every extract row with the step that drops it: origin_id, parcelid, logerror, outcome.
+
+    The fits are those of ``build_model_ready``, made on the same rows, but all rows go on to
+    the end.  The first step that drops a row names its outcome.
+    """
+    keep = ("parcelid", *ORIGIN.values())
+    df = _featured(extract.withColumn("_home", F.col("propertylandusetypeid").isin(*config.SINGLE_FAMILY_LAND_USE)))
+    df = df.withColumn("_home", F.coalesce(F.col("_home") == 1, F.lit(False)))
+    homes, _ = missing.drop_sparse_columns(df.where("_home").drop("_home"), config.COLUMN_PRESENT_SHARE, keep)
+    measured = [c for c in homes.columns if c not in keep]
+    df = df.select(*homes.columns, "_home").withColumn(
+        "_sparse", missing.row_present_share(homes, measured) < F.lit(config.ROW_PRESENT_SHARE))
+    cuts = {c: cut for c, cut in config.WRANGLE_SCORE_CUTOFFS.items() if c in homes.columns}
+    df = outliers.add_scores(df, outliers.fit_fences(df.where("_home and not _sparse"), list(cuts), config.OUTLIER_K))
+    scores = {c + outliers.SCORE_SUFFIX: cut for c, cut in cuts.items()}
+    df = df.withColumns({"_over": F.exists(F.array(*[F.col(s) >= cut for s, cut in scores.items()]), lambda x: F.coalesce(x, F.lit(False))),
+                         "_unknown": F.exists(F.array(*[F.col(s).isNull() for s in scores]), lambda x: x)})
+    df = add_split(df.drop(*scores), "parcelid", config.SPLIT_SEED, config.SPLIT_TRAIN, config.SPLIT_VALIDATE)
+    train = df.where("_home and not _sparse and not _over and not _unknown and split = 'train'")
+    df = fit_and_fill(df, train)
+    outcome = (F.when(~F.col("_home"), "land_use").when(F.col("_sparse"), "sparse").when(F.col("_over"), "outlier")
+               .when(F.col("_unknown"), "missing_measure")
+               .when(missing_count(df, ["parcelid", *measured]) > 0, "incomplete").otherwise("kept"))
+    return df.select("origin_id", "parcelid", "logerror", outcome.alias("outcome"))
+
+
 def model_ready_path(spark: SparkSession, source_dir: str, rebuild: bool = False) -> str:
     """Folder of the saved model-ready table of a source folder, built when absent.
 
@@ -166,6 +196,17 @@ def wrangle_model_ready(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_ready(spark, source_dir, rebuild=True)
 
 
+def trace_dropped_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every parcel record, and each of its latest sales, the step of the preparation that drops it."""
+    extract = current_extract(spark, source_dir)
+    parcels = read_source(spark, source_dir, "parcels").select("id", "parcelid", "latitude", "longitude")
+    absent = parcels.join(extract.select("id"), "id", "left_anti")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    absent = absent.select("id", "parcelid", F.lit(None).cast("double").alias("logerror"),
+                           F.when(located, "no_sale").otherwise("no_location").alias("outcome"))
+    return trace_rows(extract).withColumnRenamed("origin_id", "id").unionByName(absent)
+
+
 def rank_columns_by_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the prepared table from most to least missing."""
     return profile.rank_columns_by_nulls(prepare_single_family(spark, source_dir))
@@ -309,16 +350,11 @@ def imputation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.count_if(is_missing(c, filled.schema[c].dataType)).alias("_ma_" + c) for c in cols])
     values = {**{c: med.medians[c] for c in config.MEDIAN_FILL_COLUMNS},
               "yearbuilt": None if mode.value is None else float(mode.value), "regionidcity": None}
-    parts = [agg.select(F.lit(c).alias("column_name"), "split", "num_rows",
-                        F.col("_mb_" + c).alias("num_missing_before"),
-                        (F.col("_mb_" + c) - F.col("_ma_" + c)).alias("num_filled"),
-                        F.col("_ma_" + c).alias("num_missing_after"),
-                        F.lit(values[c]).cast("double").alias("fill_value"))
-             for c in cols]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    lines = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), "split", "num_rows", F.col("_mb_" + c).alias("num_missing_before"),
+        (F.col("_mb_" + c) - F.col("_ma_" + c)).alias("num_filled"), F.col("_ma_" + c).alias("num_missing_after"),
+        F.lit(values[c]).cast("double").alias("fill_value")) for c in cols])
+    return agg.select(F.explode(lines).alias("line")).select("line.*")
 
 
 def _scored_parcels(spark: SparkSession, source_dir: str):

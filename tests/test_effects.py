@@ -89,3 +89,34 @@ def test_a_pruned_feature_is_reported_not_skipped(spark, sf001, monkeypatch):
     assert len(rows) == 14 and rows["taxamount"].r is None and not rows["more_than_two_bath"].selected
     with pytest.raises(ValueError, match="more_than_two_bath"):
         analysis.fit_linear_model(spark, sf001)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_features_are_chosen_as_by_refitting_every_model(spark, data):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    rows = prepare.model_ready(spark, source).toPandas()
+    rows["above_or_equal_3ksqft"] = (rows.calculatedfinishedsquarefeet >= 3000).astype(int)
+    names = sorted(c for c in rows.select_dtypes("number") if c not in ("parcelid", "logerror", "fips")
+                   and "census" not in c and "regionid" not in c)
+    parts = {s: rows[rows.split == s] for s in ("train", "validate", "test")}
+
+    def errors(features):
+        design = lambda part: np.column_stack([np.ones(len(part)), part[features].to_numpy(float)])
+        x = design(parts["train"])
+        scale = np.abs(x).max(0)
+        if (scale == 0).any() or np.linalg.matrix_rank(x / scale, tol=1e-6) < x.shape[1]:
+            return None
+        beta = np.linalg.lstsq(x / scale, parts["train"].logerror, rcond=None)[0] / scale
+        return [float(np.sqrt(np.mean((p.logerror - design(p) @ beta) ** 2))) for p in parts.values()]
+
+    chosen, expected = [], [(None, errors([]))]
+    while True:
+        tried = [(e[1], n, e) for n in names if n not in chosen and (e := errors([*chosen, n]))]
+        if not tried or min(tried)[0] >= expected[-1][1][1] * (1 - 1e-9):
+            break
+        _, name, found = min(tried)
+        chosen.append(name)
+        expected.append((name, found))
+    got = analysis.select_model_features(spark, source).orderBy("step").collect()
+    assert [r.feature for r in got] == [name for name, _ in expected]
+    assert np.allclose([tuple(r)[2:] for r in got], [e for _, e in expected], rtol=1e-7)

@@ -2,11 +2,16 @@
 
 import datetime
 import math
+import os
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from parcelframe import config
 from parcelframe.operators import features, joins, missing, profile
+from parcelframe.plans import extract, prepare
 
 NAN = float("nan")
 
@@ -60,3 +65,26 @@ def test_booleans_become_integers_and_missing_stays_missing(spark):
     out = features.bools_to_int(df)
     assert out.schema["flag"].dataType.simpleString() == "int"
     assert [tuple(r) for r in out.collect()] == [(1, 5, "a"), (0, 6, None), (None, 7, "b")]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_every_parcel_record_has_its_outcome(spark, data):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    rows = prepare.trace_dropped_parcels(spark, source).toPandas()
+    kept = prepare.model_ready_with_origin(spark, source).toPandas()
+    pairs = lambda df, key: Counter(zip(df[key], df.logerror))
+    assert pairs(rows[rows.outcome == "kept"], "id") == pairs(kept, "origin_id")
+    parcels = spark.read.parquet(f"{source}/parcels.parquet").toPandas().set_index("id")
+    sold = set(spark.read.parquet(f"{source}/predictions.parquet").where("transactiondate is not null").toPandas().parcelid)
+    assert set(rows.id) == set(parcels.index)
+    for r in rows.itertuples():
+        p = parcels.loc[r.id]
+        first = ("no_location" if p[["latitude", "longitude"]].isna().any() else "no_sale" if p.parcelid not in sold
+                 else "land_use" if p.propertylandusetypeid not in config.SINGLE_FAMILY_LAND_USE else None)
+        assert r.outcome == first if first else r.outcome in ("sparse", "outlier", "missing_measure", "incomplete", "kept")
+    extract_rows = extract.current_extract(spark, source).count()
+    assert (~rows.outcome.isin(["no_location", "no_sale"])).sum() == extract_rows
+    # A row that a later step drops has passed the earlier ones, which its own values show.
+    unknown = rows[rows.outcome == "missing_measure"].id.map(lambda i: parcels.loc[i, list(config.KEY_MEASURES)].isna().any()
+                                                             or 0 in parcels.loc[i, list(config.KEY_MEASURES)].tolist())
+    assert unknown.all()
