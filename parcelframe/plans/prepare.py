@@ -179,7 +179,9 @@ def _read_model_ready(spark: SparkSession, path: str) -> DataFrame:
 
 def model_ready_with_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     """The saved model-ready rows, each with the parcels id, sale date and land use of its extract row."""
-    return spark.read.parquet(model_ready_path(spark, source_dir))
+    path = model_ready_path(spark, source_dir)
+    rows = _read_model_ready(spark, path).drop("split").columns
+    return spark.read.parquet(path).select(*rows, *ORIGIN.values(), "split")
 
 
 # ---------------------------------------------------------------------------
