@@ -1,14 +1,15 @@
 """Jobs over the parcel records as they come: repeated assessments, columns that say the
-same, codes in use, and what earlier sales in a zip tell about a sale."""
+same, codes in use, what earlier sales in a zip tell about a sale, and homes whose value is
+out of line with that of their neighbors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe import schemas
-from parcelframe.functions.columns import is_present
-from parcelframe.operators import joins, missing, profile
+from parcelframe import config, schemas
+from parcelframe.functions.columns import is_present, ratio_rounded
+from parcelframe.operators import joins, missing, nearest, profile
 from parcelframe.operators.small import broadcast_if_small
 from parcelframe.plans.extract import source_key
 from parcelframe.plans.extract_sql import PARCELS_CLEAN_SQL as _PC_SQL
@@ -76,6 +77,26 @@ def zip_error_history(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.expr("try_divide(sum_before, num_before)").alias("mean_earlier_logerror"))
 
 
+def value_against_neighbors(spark: SparkSession, source_dir: str, neighbors: int = 10) -> DataFrame:
+    """Assessed value per square foot of each single-family home, and the median of the nearest homes'.
+
+    A degree of longitude counts as four fifths of one of latitude, as it does at 37 degrees north.
+    """
+    parcels = read_source(spark, source_dir, "parcels").select(
+        "id", "parcelid", "assessmentyear", "propertylandusetypeid", "latitude", "longitude", "taxvaluedollarcnt",
+        "calculatedfinishedsquarefeet")
+    merged = joins.newest_present(parcels, "parcelid", ["assessmentyear", "id"], count="num_records")
+    homes = merged.where(F.col("propertylandusetypeid").isin(*config.SINGLE_FAMILY_LAND_USE)).select(
+        F.col("parcelid").alias("id"), (5 * F.col("latitude")).alias("x"), (4 * F.col("longitude")).alias("y"),
+        ratio_rounded(F.col("taxvaluedollarcnt"), F.col("calculatedfinishedsquarefeet")).alias("value")).dropna()
+    found = nearest.nearest_values(homes, neighbors).withColumn("values", F.array_sort("values"))
+    size = F.size("values")
+    middle = [F.get("values", F.floor((size - i) / 2).cast("int")) for i in (0, 1)]
+    return found.withColumn("neighbor_median", (middle[0] + middle[1]) / 2).select(
+        F.col("id").alias("parcelid"), F.col("value").alias("taxdollar_per_strcturesqft"), "neighbor_median",
+        F.try_divide("value", "neighbor_median").alias("value_ratio"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -113,3 +134,17 @@ SELECT id, parcelid, transactiondate, regionidzip,
        CASE WHEN regionidzip IS NULL THEN 0 ELSE n END AS num_earlier_sales,
        CASE WHEN regionidzip IS NULL THEN NULL ELSE m END AS mean_earlier_logerror FROM h
 """
+
+VALUE_AGAINST_NEIGHBORS_SQL = f"""
+WITH h AS (SELECT parcelid, latitude, longitude,
+                  round_even(taxvaluedollarcnt / nullif(calculatedfinishedsquarefeet, 0) * 100, 0) / 100 AS v
+           FROM ({CONSOLIDATE_PARCELS_SQL}) c
+           WHERE propertylandusetypeid IN {config.SINGLE_FAMILY_LAND_USE} AND latitude IS NOT NULL AND longitude IS NOT NULL),
+k AS (SELECT * FROM h WHERE v IS NOT NULL),
+n AS (SELECT a.parcelid, b.v FROM k a JOIN k b ON a.parcelid != b.parcelid
+      QUALIFY row_number() OVER (PARTITION BY a.parcelid ORDER BY 25 * (a.latitude - b.latitude) ** 2
+                                 + 16 * (a.longitude - b.longitude) ** 2, b.parcelid) <= 10),
+m AS (SELECT parcelid, median(v) AS m FROM n GROUP BY parcelid)
+SELECT k.parcelid, k.v AS taxdollar_per_strcturesqft, m.m AS neighbor_median, k.v / nullif(m.m, 0) AS value_ratio
+FROM k LEFT JOIN m ON k.parcelid = m.parcelid
+"""
