@@ -2,8 +2,8 @@
 
 1. Points are sorted along a curve that keeps near places together, and cut into tiles of
    bounded size.
-2. The points of its own tile bound how far a place has to look.  It asks every tile whose
-   box lies within that distance; most places ask one or two.
+2. The points of its own tile bound how far a place has to look.  It asks every tile that has
+   a box within that distance; most places ask one or two.
 3. Tiles answer with their nearest points, and the answers of a place are merged.
 
 Any spot lies within reach of few places of a tile, so no tile is asked by many however
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from parcelframe.session import work_dir
 
 TILE = 1024  # least number of points in a tile
-MAX_TILES = 200_000  # their boxes are broadcast; beyond it tiles grow instead
+MAX_TILES = 50_000  # their boxes are broadcast; beyond it tiles grow instead
+SPLITS = 3  # a tile has up to 2**SPLITS boxes
 BLOCK = 1 << 21  # distances held at a time
 
 
@@ -75,11 +76,39 @@ def squares(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray) -> n
     return (ax[:, None] - bx) ** 2 + (ay[:, None] - by) ** 2
 
 
+def tight_boxes(x: np.ndarray, y: np.ndarray, splits: int = SPLITS) -> list[tuple[int, int, int, int]]:
+    """Boxes around all points, parted at the widest gaps.
+
+    The curve leaps now and then, and a single box around both ends of a leap would hold
+    many points of other tiles.
+    """
+    cuts = []
+    for side in (x, y) if splits else ():
+        ordered = np.sort(side)
+        steps = np.diff(ordered)
+        if len(steps):
+            cuts.append((steps.max(), side > ordered[steps.argmax()]))
+    widest, above = max(cuts, key=lambda c: c[0]) if cuts else (0, None)
+    if not widest:
+        return [(x.min(), x.max(), y.min(), y.max())]
+    return tight_boxes(x[above], y[above], splits - 1) + tight_boxes(x[~above], y[~above], splits - 1)
+
+
+def boxes_of(tiles: DataFrame) -> np.ndarray:
+    """Rows (tile, least x, greatest x, least y, greatest y); at most 2**SPLITS a tile."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(tile, *box) for tile, points in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for box in tight_boxes(*columns_of(points.values)[1:3])]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in np.array(rows, np.int64).reshape(-1, 5).T],
+                                             ["tile", "x0", "x1", "y0", "y1"])
+
+    return np.array(tiles.mapInArrow(work, "tile long, x0 long, x1 long, y0 long, y1 long").collect(), np.int64).reshape(-1, 5)
+
+
 def questions(tiles: DataFrame, count: int) -> DataFrame:
     """Rows (tile, x, y, reach): which tiles may hold one of the ``count`` nearest points of a place."""
-    sides = [F.array_min("points.x"), F.array_max("points.x"), F.array_min("points.y"), F.array_max("points.y")]
-    boxes = np.array(tiles.select("tile", *sides).collect(), np.int64).reshape(-1, 5)
-    held = tiles.sparkSession.sparkContext.broadcast(boxes)
+    held = tiles.sparkSession.sparkContext.broadcast(boxes_of(tiles))
 
     def gap(low, high, at_low, at_high):
         return np.maximum(np.maximum(low - at_high, at_low - high), 0)
@@ -101,8 +130,9 @@ def questions(tiles: DataFrame, count: int) -> DataFrame:
                 px, py = places[i:i + step, :1], places[i:i + step, 1:]
                 asks, asked = np.nonzero(gap(near[:, 1], near[:, 2], px, px) ** 2 + gap(near[:, 3], near[:, 4], py, py) ** 2
                                          <= reach[i:i + step, None])
+                asks, tile = np.unique(np.stack([asks, near[asked, 0]]), axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (near[asked, 0], *places[i + asks].T, reach[i + asks])], ["tile", "x", "y", "reach"])
+                    [pa.array(c) for c in (tile, *places[i + asks].T, reach[i + asks])], ["tile", "x", "y", "reach"])
 
     return tiles.select("points").mapInArrow(work, "tile long, x long, y long, reach long")
 
