@@ -30,12 +30,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements and words of class, id or role that mark what is not the article.
-BOILERPLATE_TAGS = frozenset("nav footer aside form button menu dialog fieldset head".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside button menu dialog head".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
     "notice notices popup promo promotion related reply replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+FORM_TAGS = frozenset(("form", "fieldset"))  # some sites wrap the whole page in one, so they only raise a doubt
 CONTENT_TAGS = frozenset(("article", "main"))
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 LAYOUT_NAMES = frozenset("has no with without".split())  # "with-sidebar" tells what stands beside the text
@@ -75,7 +76,8 @@ def open_element(tag: str, attributes: str, number: int, parent: Element) -> Ele
 
     Boilerplate names add up along the way down; an article or main element takes one back.
     """
-    hidden = doubted = named = False
+    hidden = named = False
+    doubted = tag in FORM_TAGS
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
         hidden |= key == "hidden" or key == "aria-hidden" and value == "true"
@@ -162,7 +164,7 @@ def source_side(pull: list[float], ties: list[tuple[int, int, float]]) -> list[b
     """Minimum cut: which nodes stay with the source.
 
     A positive ``pull`` ties a node to the source, a negative one to the sink.  Flow is
-    pushed along shortest paths until none is left.
+    pushed along all shortest paths at once, then along the next longer ones, until none is left.
     """
     n = len(pull)
     source, sink = n, n + 1
@@ -176,25 +178,39 @@ def source_side(pull: list[float], ties: list[tuple[int, int, float]]) -> list[b
         tie(source, i, x, 0.0) if x > 0 else tie(i, sink, -x, 0.0)
     for a, b, x in ties:
         tie(a, b, x, x)
+    ways = [list(x) for x in room]
     while True:
-        before = {source: source}
+        steps = {source: 0}
         queue = deque([source])
-        while queue and sink not in before:
+        while queue:
             a = queue.popleft()
-            for b, x in room[a].items():
-                if x > 1e-9 and b not in before:
-                    before[b] = a
+            for b in ways[a]:
+                if room[a][b] > 1e-9 and b not in steps:
+                    steps[b] = steps[a] + 1
                     queue.append(b)
-        if sink not in before:
-            return [i in before for i in range(n)]
-        path = [sink]
-        while path[-1] != source:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(room[a][b] for a, b in steps)
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in steps:
+            return [i in steps for i in range(n)]
+        tried = [0] * (n + 2)  # ways of each node that lead no further
+        path = [source]
+        while path:
+            a = path[-1]
+            if a == sink:
+                flow = min(room[a][b] for a, b in zip(path, path[1:]))
+                for a, b in zip(path, path[1:]):
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                path = [source]
+                continue
+            while tried[a] < len(ways[a]):
+                b = ways[a][tried[a]]
+                if room[a][b] > 1e-9 and steps.get(b) == steps[a] + 1:
+                    path.append(b)
+                    break
+                tried[a] += 1
+            else:
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:

@@ -2,6 +2,7 @@ import html
 import itertools
 import random
 import re
+import time
 
 from parcelframe.llm import page_text
 
@@ -55,6 +56,30 @@ def test_names_and_styles_of_wrappers_do_not_drop_the_article():
     assert page_text.main_text(f"<article><p>{text}</p></article>{replies}") == text
 
 
+def test_form_around_the_whole_page():
+    text = "The story goes on in plain words. " * 30
+    field = "<form action=s><fieldset><p>Your address</p><input name=q></fieldset></form>"
+    for inner in (f"<article><p>{text}</p>{field}</article>", f"<main>{text}</main>", f"<p>{text}</p><p>{text}</p>"):
+        got = page_text.main_text(f"<body><form id=page method=post><nav>Home</nav>{inner}<footer>Me</footer></form></body>")
+        assert got == " ".join([text.strip()] * inner.count(text)), inner
+    assert page_text.main_text(f"<article><p>{text}</p>{field}</article>") == text.strip()
+
+
+def test_time_grows_with_the_length_of_a_page():
+    rng = random.Random(1)
+    part = lambda: rng.choice(["<div><p>{}</p></div>", "<div class=ad>{}</div>", "<div><a href=x>{}</a></div>"])
+    page = lambda n: "".join(part().format("some words " * rng.randrange(1, 12)) for _ in range(n))
+    begin = time.process_time()
+    page_text.main_text(page(1000))
+    short = time.process_time() - begin
+    page_text.main_text(page(8000))
+    assert time.process_time() - begin - short < 30 * short + 1
+
+
+def test_empty_table(spark):
+    assert page_text.extract(spark.createDataFrame([], "page_id long, html string"), ["page_id"]).count() == 0
+
+
 def test_every_row_of_the_table(spark, sf001):
     rows = page_text.page_articles(spark, sf001).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
