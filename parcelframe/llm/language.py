@@ -2,8 +2,9 @@
 
 Spark counts the byte trigrams of the labelled documents per language.  For a document,
 expectation-maximisation finds the shares of the languages that best explain its words.
-Languages are then added in the order of their shares while the gain in likelihood
-outweighs a penalty for one more language; the largest share names the document.
+Languages are then added in the order of these shares, and the shares fitted anew, while the
+gain in likelihood outweighs a penalty for one more language.  The largest share within the
+chosen set names the document.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from parcelframe.llm.quality import count_grams
 from parcelframe.llm.text import annotate, buffers, slices
 
 UNKNOWN = "und"
-ROUNDS = 12
+STILL = 1e-3  # a fit has settled when no share moves further in a round
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -54,33 +55,49 @@ class Profiles:
         self.log = np.log(seen / seen.sum(0)).astype(np.float32) if self.names else seen
 
 
+def settled(likely: np.ndarray, size: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Shares of each text after expectation-maximisation; a share of 0 stays 0.
+
+    ``likely`` has a row per word, ``size`` the words of each text.  Texts leave as they settle.
+    """
+    share, moving = start.copy(), np.arange(len(start))
+    while len(moving):
+        part = likely * np.repeat(share[moving], size, 0)
+        part /= np.maximum(part.sum(1, keepdims=True), 1e-30)
+        now = np.add.reduceat(part, np.cumsum(size) - size)
+        now /= np.maximum(now.sum(1, keepdims=True), 1e-30)
+        on = np.abs(now - share[moving]).max(1) > STILL
+        share[moving] = now
+        if not on.all():
+            likely, size, moving = likely[np.repeat(on, size)], size[on], moving[on]
+    return share
+
+
 def shares(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Language and its share for each text; ``words`` has a log likelihood per word and language.
+    """Main language of each text and its share; ``words`` has a log likelihood per word and language.
 
     Every text has a word.
     """
-    first, size = bounds[:-1], np.diff(bounds)
-    top = words.max(1, keepdims=True)
-    likely = np.exp(words - top)
-    count = words.shape[1]
-    share = np.full((len(first), count), 1.0 / count, np.float32)
-    for _ in range(ROUNDS):
-        part = likely * np.repeat(share, size, 0)
-        part /= part.sum(1, keepdims=True)
-        share = np.add.reduceat(part, first) / size[:, None]
-    order = np.argsort(-share, 1, kind="stable")
-    best = np.full(len(first), -np.inf)
-    chosen = np.ones(len(first))
+    size, count = np.diff(bounds), words.shape[1]
+    likely = np.exp(words - words.max(1, keepdims=True))
+    every = settled(likely, size, np.full((len(size), count), 1.0 / count))
+    order = np.argsort(-every, 1, kind="stable")
+    best, number, chosen = np.full(len(size), -np.inf), order[:, 0].copy(), np.ones(len(size))
+    growing = np.arange(len(size))
     for n in range(1, count + 1):
-        some = np.zeros_like(share)
-        np.put_along_axis(some, order[:, :n], np.take_along_axis(share, order[:, :n], 1), 1)
-        total = some.sum(1, keepdims=True)
-        some /= np.maximum(total, 1e-30)
-        fit = np.add.reduceat(np.log(np.maximum((likely * np.repeat(some, size, 0)).sum(1), 1e-30)), first)
-        fit = fit - (n - 1) * np.log(size + 1.0)
-        better = fit > best
-        best[better], chosen[better] = fit[better], some.max(1)[better]
-    return order[:, 0], chosen
+        some = np.zeros((len(growing), count))
+        top = order[growing, :n]
+        np.put_along_axis(some, top, np.maximum(np.take_along_axis(every[growing], top, 1), STILL), 1)
+        some = settled(likely, size, some / some.sum(1, keepdims=True))
+        fit = np.log(np.maximum((likely * np.repeat(some, size, 0)).sum(1), 1e-30))
+        fit = np.add.reduceat(fit, np.cumsum(size) - size) - (n - 1) * np.log(size + 1.0)
+        better = fit > best[growing]
+        growing, some = growing[better], some[better]
+        best[growing], number[growing], chosen[growing] = fit[better], some.argmax(1), some.max(1)
+        if not len(growing):
+            break
+        likely, size = likely[np.repeat(better, size)], size[better]
+    return number, chosen
 
 
 def predictor(profiles):
