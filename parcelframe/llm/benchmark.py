@@ -2,7 +2,8 @@
 
 Every task turns its documents, a shard at a time, into a suffix array over words and
 looks up every suffix of the benchmark texts in it by binary search.  A match gives the
-exact places of the passage, so no candidate has to be checked again.
+exact places of the passage, so no candidate has to be checked again.  Matches that follow
+each other in both texts join into the longest verbatim match.
 
 The benchmark is read in blocks of bounded size and each block is broadcast; the words
 that a document shares with several blocks are merged afterwards, so a larger benchmark
@@ -40,18 +41,20 @@ class Queries:
         _, hashes, bounds = run_hashes(data, offsets, plain_word_codes(), Powers())
         self.window = window
         self.words, numbers = np.unique(hashes, return_inverse=True)
-        low, length, item = [], [], []
+        low, length, item, offset = [], [], [], []
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             n = min(window, b - a)
             for at in range(a, b - n + 1) if n else ():
                 low.append(np.pad(numbers[at:at + n] + 1, (0, window - n)))
                 length.append(n)
                 item.append(i)
+                offset.append(at - a)
         keys = np.array(low, ">u4").reshape(-1, window)
-        self.length, self.item = np.array(length, np.int64), np.array(item, np.int64)
+        self.length, self.item, self.offset = (np.array(x, np.int64) for x in (length, item, offset))
         self.low = as_keys(keys)
         self.high = as_keys(np.where(np.arange(window) < self.length[:, None], keys, 2**32 - 1).astype(">u4"))
         self.names = [name for name, _ in rows]
+        self.rank = np.unique(np.array(self.names, object), return_inverse=True)[1] if rows else np.zeros(0, np.int64)
 
 
 def as_keys(rows: np.ndarray) -> np.ndarray:
@@ -92,6 +95,26 @@ def occurrences(queries: Queries, hashes: np.ndarray, bounds: np.ndarray) -> tup
     return places[np.repeat(first, count) + within], query
 
 
+def longest_matches(queries: Queries, places: np.ndarray, query: np.ndarray,
+                    bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, words, first word, item and first word in the item of each matching text's longest match.
+
+    Of equally long ones the first in the text counts, then the least item name.
+    """
+    text, item, offset = np.searchsorted(bounds, places, "right") - 1, queries.item[query], queries.offset[query]
+    shift = places - offset
+    order = np.lexsort((places, shift, item, text))
+    text, item, offset, shift, places = (x[order] for x in (text, item, offset, shift, places))
+    joins = np.zeros(len(places), bool)
+    joins[1:] = (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(shift) == 0) & (np.diff(places) == 1)
+    first = np.flatnonzero(~joins)
+    words = np.diff(np.append(first, len(places))) - 1 + queries.length[query[order][first]]
+    text, item, offset, begin = text[first], item[first], offset[first], places[first]
+    best = np.lexsort((offset, queries.rank[item], begin, -words, text))
+    best = best[np.unique(text[best], return_index=True)[1]]
+    return text[best], words[best], begin[best] - bounds[text[best]], item[best], offset[best]
+
+
 def spans_of(covered: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of every maximal covered run of words within one text."""
     begin, end = covered.copy(), covered.copy()
@@ -118,20 +141,28 @@ def matcher(block) -> Callable[[], Callable[[pa.Array], list]]:
             pairs = np.unique(np.stack([np.searchsorted(bounds, places, "right") - 1,
                                         queries.item[query]], 1), axis=0)
             n = len(offsets) - 1
+            longest = np.full((n, 4), -1)
+            matched, *match = longest_matches(queries, places, query, bounds)
+            longest[matched] = np.stack(match, 1)
             return (np.diff(bounds), np.bincount(text, minlength=n), begin - bounds[text], end - bounds[text],
-                    np.bincount(pairs[:, 0], minlength=n), pairs[:, 1])
+                    np.bincount(pairs[:, 0], minlength=n), pairs[:, 1], longest)
 
         def apply(column):
             data, offsets = buffers(column)
             parts = [shard(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                      for a, b in slices(offsets, SHARD_BYTES)]
             if not parts:
-                parts = [tuple(np.zeros(0, np.int64) for _ in range(6))]
-            words, spans, begin, end, found, item = (np.concatenate(x) for x in zip(*parts))
+                parts = [(np.zeros(0, np.int64),) * 6 + (np.zeros((0, 4), np.int64),)]
+            words, spans, begin, end, found, item, longest = (np.concatenate(x) for x in zip(*parts))
             span = pa.StructArray.from_arrays([pa.array(begin, pa.int64()), pa.array(end, pa.int64())],
                                               ["first", "after"])
             names = pa.array(queries.names, pa.string()).take(pa.array(item, pa.int64()))
-            return [pa.array(words, pa.int64()), list_array(spans, span), list_array(found, names)]
+            none = longest[:, 0] < 0
+            match = pa.StructArray.from_arrays(
+                [pa.array(longest[:, 0], pa.int64()), pa.array(longest[:, 1], pa.int64()),
+                 pa.array(queries.names, pa.string()).take(pa.array(longest[:, 2], pa.int64(), mask=none)),
+                 pa.array(longest[:, 3], pa.int64())], ["words", "first", "item", "item_first"], mask=pa.array(none))
+            return [pa.array(words, pa.int64()), list_array(spans, span), list_array(found, names), match]
 
         return apply
 
@@ -158,13 +189,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str], t
     """Per document: ``document`` (its columns ``keep``) and ``found``.
 
     ``found`` holds n_words, n_hit (words inside a shared passage), n_items, items (their
-    ids, sorted as strings) and longest (words of the longest shared run).  A passage is
+    ids, sorted as strings) and longest: the longest verbatim match that holds a passage, with
+    its words, first word, item and first word there; null without one.  A passage is
     ``window`` consecutive words of a benchmark text, or all words of a shorter one.  A
     null text has no words; a null id counts as an empty one; repeated rows and repeated
     benchmark texts change nothing; an empty benchmark finds nothing.
     """
     spark = documents.sparkSession
-    schema = "n_words long, spans array<struct<first:long,after:long>>, items array<string>"
+    schema = "n_words long, spans array<struct<first:long,after:long>>, items array<string>, " \
+             "match struct<words:long,first:long,item:string,item_first:long>"
     held = [spark.sparkContext.broadcast(Queries(rows, window))
             for rows in blocks(spark, benchmark, item, benchmark_text)]
     found = documents.select(F.struct(*[quoted(c) for c in keep]).alias("document"),
@@ -177,18 +210,21 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str], t
     found = found.select("document", F.struct(
         F.col("found_0.n_words").alias("n_words"),
         F.concat(*[f"{c}.spans" for c in each]).alias("spans"),
-        F.concat(*[f"{c}.items" for c in each]).alias("items")).alias("found"))
+        F.concat(*[f"{c}.items" for c in each]).alias("items"),
+        F.array(*[f"{c}.match" for c in each]).alias("matches")).alias("found"))
     merged = F.aggregate(
         F.array_sort("found.spans"),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("till")),
         lambda a, s: F.struct((a.n + F.greatest(F.lit(0), s.after - F.greatest(s["first"], a.till))).alias("n"),
                               F.greatest(a.till, s.after).alias("till")))
     items = F.array_sort(F.array_distinct("found.items"))
-    longest = F.coalesce(F.array_max(F.transform("found.spans", lambda s: s.after - s["first"])), F.lit(0))
+    best = F.array_min(F.transform(F.filter("found.matches", lambda m: m.isNotNull()), lambda m: F.struct(
+        (-m.words).alias("order"), m["first"].alias("first"), m["item"].alias("item"), m.item_first.alias("item_first"),
+        m.alias("match"))))
     return found.select("document", F.struct(
         F.col("found.n_words").alias("n_words"), merged.n.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), items.alias("items"),
-        longest.alias("longest")).alias("found"))
+        best.match.alias("longest")).alias("found"))
 
 
 def is_contaminated(found: str = "found"):
@@ -210,4 +246,6 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "document.doc_id", "found.n_words", "found.n_hit", "found.n_items",
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
-        is_contaminated().alias("contaminated"), F.col("found.longest").alias("longest_match"))
+        is_contaminated().alias("contaminated"), F.coalesce("found.longest.words", F.lit(0)).alias("longest_match"),
+        F.col("found.longest.first").alias("match_first_word"), F.col("found.longest.item").alias("match_item_id"),
+        F.col("found.longest.item_first").alias("match_item_first_word"))

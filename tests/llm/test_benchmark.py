@@ -25,6 +25,26 @@ def by_hand(text, items):
     return len(w), len(hit), sorted(found)
 
 
+def longest_by_hand(text, items):
+    """Length, place, item and place there of the longest run of equal words that holds a passage."""
+    w, found = words(text), []
+    for name, body in items:
+        q = words(body)
+        places = {}
+        for j, x in enumerate(q):
+            places.setdefault(x, []).append(j)
+        for i, x in enumerate(w):
+            for j in places.get(x, ()):
+                if i and j and w[i - 1] == q[j - 1]:
+                    continue
+                n = 1
+                while i + n < len(w) and j + n < len(q) and w[i + n] == q[j + n]:
+                    n += 1
+                if n >= min(13, len(q)):
+                    found.append((-n, i, "" if name is None else str(name), j))
+    return (-min(found)[0], *min(found)[1:]) if found else None
+
+
 def made(seed=3):
     rng = random.Random(seed)
     text = lambda n: " ".join(rng.choice("ab Cd é ef, gh. x1".split()) for _ in range(n))
@@ -40,9 +60,11 @@ def made(seed=3):
 def check(spark, docs, items):
     d = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     b = spark.createDataFrame(items, "item_id int, text string")
-    got = sorted(((r.document.doc_id or -1, r.found.n_words, r.found.n_hit, list(r.found["items"]))
-                  for r in benchmark.find_passages(d, b, ["doc_id"]).collect()))
+    rows = benchmark.find_passages(d, b, ["doc_id"]).collect()
+    got = sorted((r.document.doc_id or -1, r.found.n_words, r.found.n_hit, list(r.found["items"])) for r in rows)
     assert got == sorted((i or -1, *by_hand(t, items)) for i, t in docs)
+    longest = {r.document.doc_id: r.found.longest and tuple(r.found.longest) for r in rows}
+    assert longest == {i: longest_by_hand(t, items) for i, t in docs}
 
 
 def test_passages_equal_a_search_by_hand(spark):
