@@ -41,16 +41,16 @@ class Queries:
         _, hashes, bounds = run_hashes(data, offsets, plain_word_codes(), Powers())
         self.window = window
         self.words, numbers = np.unique(hashes, return_inverse=True)
-        low, length, item, offset = [], [], [], []
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            n = min(window, b - a)
-            for at in range(a, b - n + 1) if n else ():
-                low.append(np.pad(numbers[at:at + n] + 1, (0, window - n)))
-                length.append(n)
-                item.append(i)
-                offset.append(at - a)
-        keys = np.array(low, ">u4").reshape(-1, window)
-        self.length, self.item, self.offset = (np.array(x, np.int64) for x in (length, item, offset))
+        numbers = numbers.astype(np.uint32) + np.uint32(1)
+        size = np.diff(bounds)
+        count = np.where(size > 0, size - np.minimum(size, window) + 1, 0)
+        self.item = np.repeat(np.arange(len(rows)), count)
+        self.offset = np.arange(len(self.item)) - np.repeat(np.cumsum(count) - count, count)
+        self.length = np.minimum(size, window)[self.item]
+        keys = np.zeros((len(self.item), window), ">u4")
+        for i in range(window):
+            has = np.flatnonzero(self.length > i)
+            keys[has, i] = numbers[bounds[self.item[has]] + self.offset[has] + i]
         self.low = as_keys(keys)
         self.high = as_keys(np.where(np.arange(window) < self.length[:, None], keys, 2**32 - 1).astype(">u4"))
         self.names = [name for name, _ in rows]
