@@ -6,8 +6,8 @@ exact places of the passage, so no candidate has to be checked again.  Matches t
 each other in both texts join into the longest verbatim match.
 
 The benchmark is read in blocks of bounded size and each block is broadcast; the words
-that a document shares with several blocks are merged afterwards, so a larger benchmark
-means more passes, not more memory.
+that a document shares with several blocks are merged afterwards.  Executors hold all
+blocks, so their memory bounds the size of the benchmark, but not that of the documents.
 """
 
 from __future__ import annotations
