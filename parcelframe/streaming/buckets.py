@@ -1,24 +1,28 @@
-"""A static table saved in hash buckets of its key, of which a small batch reads only its own."""
+"""A static table saved in hash buckets of its key, to which batches are joined where it lies.
+
+Only the batch moves: its rows go to the buckets of their keys.  The static table is read
+bucket by bucket and never shuffled or sorted again, and a batch of few rows reads only
+the buckets that it needs.
+"""
 
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelframe.functions.columns import quoted
 from parcelframe.operators.small import collect_if_small
-from parcelframe.session import files_size
-from parcelframe.sources import versioned
+from parcelframe.session import files_size, new_version_name
 
 # One bucket for this many bytes of input, at most MOST_BUCKETS.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
+BYTES_PER_BUCKET = 16 * 1024 * 1024
 MOST_BUCKETS = 4096
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+# Batches of at most this many rows name their keys, so that Spark leaves out the other buckets.
+FEW_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -32,22 +36,23 @@ class Buckets:
         """Save ``df``, each bucket by one task; without a ``count`` the size of ``source``'s files sets it."""
         spark = df.sparkSession
         count = count or int(min(MOST_BUCKETS, max(1, math.ceil(files_size(spark, source.inputFiles()) / BYTES_PER_BUCKET))))
-        rows = df.withColumn("_bucket", bucket_of(key, count))
-        rows = rows.repartition(F.col("_bucket")) if count > 1 else rows
-        path = versioned.write_version(rows, root, partition_by=("_bucket",))
-        return cls(spark.read.schema(rows.schema).parquet(path), key, count)
+        path = f"{root}/{new_version_name()}"
+        if count == 1:
+            df.write.parquet(path)
+            return cls(spark.read.schema(df.schema).parquet(path), key, count)
+        # Spark keeps buckets for named tables only; the name goes at once, the files stay.
+        name = f"static_{uuid.uuid4().hex}"
+        df.repartition(count, quoted(key)).write.bucketBy(count, key).format("parquet").option("path", path).saveAsTable(name)
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return cls(table, key, count)
 
     def joined(self, batch: DataFrame, how: str) -> DataFrame:
-        """``batch`` joined to the table on the key, ``how`` seen from the batch.
-
-        A batch of checked size is broadcast, or its keys are, and only its buckets are
-        read; a larger one is joined by shuffle.
-        """
-        batch = batch.withColumn("_bucket", bucket_of(self.key, self.count))
-        rows = collect_if_small(batch) if self.count > 1 else None
+        """``batch`` joined to the table on the key, ``how`` seen from the batch."""
+        if self.count == 1:
+            return batch.join(self.table, self.key, how)
+        rows = collect_if_small(batch.select(self.key), FEW_ROWS)
         table = self.table
         if rows is not None:
-            batch = batch.sparkSession.createDataFrame(rows, batch.schema)
-            table = table.where(F.col("_bucket").isin(sorted({r["_bucket"] for r in rows})))
-            table = table.join(F.broadcast(batch.select("_bucket", self.key).distinct()), ["_bucket", self.key], "left_semi")
-        return batch.join(table, ["_bucket", self.key], how).drop("_bucket")
+            table = table.where(F.col(self.key).isin(sorted({r[0] for r in rows if r[0] is not None})))
+        return batch.hint("shuffle_hash").join(table, self.key, how)

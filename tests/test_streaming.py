@@ -10,6 +10,7 @@ from parcelframe.operators.joins import latest_per_key
 from parcelframe.session import list_subdirs
 from parcelframe.sources import versioned
 from parcelframe.streaming import changelog, latest, monthly, upsert
+from parcelframe.streaming.buckets import Buckets
 
 D = dt.date
 
@@ -180,3 +181,18 @@ def test_stream_keeps_no_state(spark):
     _feed(spark, f"{root}/feed", BATCHES)
     latest.run_latest(_stream(spark, f"{root}/feed"), f"{root}/log", f"{root}/ckpt")
     assert "state" not in list_subdirs(spark, f"{root}/ckpt")
+
+
+def test_large_batches_move_to_the_buckets(spark):
+    """The static table is neither shuffled nor sorted, and no row is lost or added."""
+    static = spark.range(4000).select((F.col("id") * 2).alias("parcelid"), F.col("id").alias("x"))
+    side = Buckets.write(static, "parcelid", tempfile.mkdtemp(prefix="parcelframe-buckets-"), 5, static)
+    for rows in (3000, 20):  # of a batch of few rows only its own buckets are read
+        batch = spark.range(rows).select(F.when(F.col("id") % 7 > 0, F.col("id")).alias("parcelid"), F.col("id").alias("y"))
+        for how in ("inner", "left"):
+            joined, want = side.joined(batch, how), batch.join(static, "parcelid", how)
+            key = lambda r: [(x is not None, x) for x in r]
+            assert sorted(map(tuple, joined.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+            plan = joined._jdf.queryExecution().sparkPlan().toString()
+            prepared = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+            assert "SortMergeJoin" not in plan and prepared.count("Exchange") == 1
