@@ -1,7 +1,7 @@
 """Monthly sales count and logerror per county, updated as sales stream in.
 
-Each micro-batch looks up its parcels' county in a parcel -> county table, of
-which it reads only the buckets it needs, aggregates itself to (county, month) partial sums, and adds
+Each micro-batch looks up its parcels' county in a parcel -> county table that
+lies in buckets of the parcel, aggregates itself to (county, month) partial sums, and adds
 them to the previous batch's totals, written as the state of this batch.
 Late rows simply add to their month.  A replayed batch recomputes its state
 from the previous batch's, so the result is exact once per row.
