@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.columns import quoted
 from parcelframe.llm.components import saved
-from parcelframe.llm.text import annotate, list_array
+from parcelframe.llm.text import annotate, list_array, slices
 
 SPACE = "▁"
 CHUNK = 1 << 15  # characters; longer documents are encoded in chunks
-MEMORY = 1 << 19  # distinct words whose pieces a task remembers
+MEMORY = 1 << 19  # distinct words whose pieces a task remembers, and pairs of pieces
+DECODED = 1 << 18  # ids decoded at a time
 
 #: A piece that crosses a border: where it ends after the border, and its length.
 State = tuple[int, int]
@@ -73,6 +74,8 @@ class Vocabulary:
         """Whether ``piece`` may stand after ``before`` (empty at the start of a word)."""
         key = (before, piece)
         if key not in self.allowed:
+            if len(self.allowed) >= MEMORY:
+                self.allowed.clear()
             self.allowed[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return self.allowed[key]
 
@@ -259,8 +262,7 @@ def encode(documents: DataFrame, model: bytes, keep: list[str], text: str = "tex
         encoder = WordEncoder(Vocabulary(held.value))
 
         def apply(column):
-            texts = [marked(x) for x in column.to_pylist()]
-            parts = [encoder(texts[i:i + 512]) for i in range(0, len(texts), 512)]
+            parts = [encoder([marked(x) for x in column.slice(i, 512).to_pylist()]) for i in range(0, len(column), 512)]
             size, ids = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, int), np.zeros(0, np.int32))
             return [list_array(size, pa.array(ids, pa.int32()))]
 
@@ -345,7 +347,10 @@ def decode(encoded: DataFrame, model: bytes, keep: list[str], ids: str = "ids")
         def apply(column):
             column = column.fill_null([]) if column.null_count else column
             bounds = column.offsets.to_numpy().astype(np.int64)
-            return [vocabulary.decode(column.flatten().to_numpy(), bounds - bounds[0])]
+            bounds, ids = bounds - bounds[0], column.flatten().to_numpy()
+            parts = [vocabulary.decode(ids[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+                     for a, b in slices(bounds, DECODED)]
+            return [pa.concat_arrays(parts) if parts else pa.array([], pa.string())]
 
         return apply
 

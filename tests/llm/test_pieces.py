@@ -1,12 +1,14 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelframe.llm import pieces
+from parcelframe.llm.text import list_array
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no vocabulary")
@@ -52,3 +54,21 @@ def test_documents_of_every_size(spark, library, monkeypatch, sf001):
     want = [(i or 0, library.encode(t or "")) for i, t in rows]
     assert got == sorted((i, ids, True, len(ids)) for i, ids in want)
     assert pieces.document_pieces(df.limit(0), PATH).count() == 0
+
+
+def test_a_large_batch_is_decoded_in_parts(spark, encoder, monkeypatch):
+    """Memory follows the ids decoded at a time, not the rows of a batch."""
+    sizes, decode = [], pieces.Vocabulary.decode
+
+    def measured(self, ids, bounds):
+        sizes.append(len(ids))
+        return decode(self, ids, bounds)
+
+    monkeypatch.setattr(pieces.Vocabulary, "decode", measured)
+    monkeypatch.setattr(pieces, "DECODED", 100)
+    monkeypatch.setattr(pieces, "annotate", lambda df, ids, keep, schema, make: make())
+    texts = [f"made-up text number {i}" for i in range(400)] + ["", None]
+    size, ids = encoder([pieces.marked(x) for x in texts])
+    apply = pieces.decode(spark.range(1), MODEL, [])
+    (got,) = apply(list_array(size, pa.array(ids, pa.int32())))
+    assert got.to_pylist() == [x or "" for x in texts] and max(sizes) <= 100
