@@ -11,8 +11,9 @@ import math
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelframe.functions.columns import quoted
 from parcelframe.operators.small import collect_if_small
@@ -25,11 +26,18 @@ MOST_BUCKETS = 4096
 FEW_ROWS = 1000
 
 
+def _unnamed(spark: SparkSession, name: str) -> DataFrame:
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @dataclass(frozen=True)
 class Buckets:
     table: DataFrame
     key: str
     count: int
+    path: str
 
     @classmethod
     def write(cls, df: DataFrame, key: str, root: str, count: int | None, source: DataFrame) -> "Buckets":
@@ -39,13 +47,22 @@ class Buckets:
         path = f"{root}/{new_version_name()}"
         if count == 1:
             df.write.parquet(path)
-            return cls(spark.read.schema(df.schema).parquet(path), key, count)
+            return cls(spark.read.schema(df.schema).parquet(path), key, count, path)
         # Spark keeps buckets for named tables only; the name goes at once, the files stay.
         name = f"static_{uuid.uuid4().hex}"
         df.repartition(count, quoted(key)).write.bucketBy(count, key).format("parquet").option("path", path).saveAsTable(name)
-        table = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-        return cls(table, key, count)
+        return cls(_unnamed(spark, name), key, count, path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, schema: T.StructType, key: str, count: int) -> "Buckets":
+        """The table that ``write`` saved at ``path``."""
+        if count == 1:
+            return cls(spark.read.schema(schema).parquet(path), key, count, path)
+        name = f"static_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {count} BUCKETS "
+                  "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'")
+        return cls(_unnamed(spark, name), key, count, path)
 
     def joined(self, batch: DataFrame, how: str) -> DataFrame:
         """``batch`` joined to the table on the key, ``how`` seen from the batch."""

@@ -73,11 +73,21 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]) -> str | None:
+def snapshot_table(spark: SparkSession, root: str) -> str | None:
+    """The table saved with the newest snapshot; None if there is none or batches came since."""
+    first = first_batch(spark, root)
+    if not first or log_files(spark, root)[1] > first:
+        return None
+    return versioned.latest_complete(spark, f"{_folder(root, first)}/table")
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame],
+            table: Callable[[DataFrame], DataFrame] | None = None) -> str | None:
     """Fold the log into a snapshot of its current rows, ``resolve(log)``, and retire what it holds.
 
-    Returns the snapshot's folder, or None for an empty log.  Without new batches the
-    snapshot there is stays as it is.
+    With ``table``, what it makes of the current rows is saved first, so that every complete
+    snapshot has its table.  Returns the snapshot's folder, or None for an empty log.
+    Without new batches the snapshot there is stays as it is.
     """
     paths, following = log_files(spark, root)
     if not paths:
@@ -88,7 +98,10 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, resolve: Calla
     folder = _folder(root, following)
     if following not in _starts(spark, root):
         _made.add(folder)
-    snapshot = versioned.write_version(resolve(spark.read.schema(schema).parquet(*paths)), f"{folder}/snapshot")
+    rows = resolve(spark.read.schema(schema).parquet(*paths))
+    if table:
+        versioned.write_version(table(rows), f"{folder}/table")
+    snapshot = versioned.write_version(rows, f"{folder}/snapshot")
     for first in _starts(spark, root):
         old = _folder(root, first)
         if first < before and old in _made:

@@ -102,6 +102,29 @@ def test_extract_stream_with_buckets_equals_batch_extract(spark, odd):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_extract_batches_log_sales_alone_and_snapshots_hold_the_extract(spark, odd):
+    from parcelframe.plans.extract import extract_frame
+    from parcelframe.sources.tables import read_source, read_sources
+
+    root = tempfile.mkdtemp(prefix="parcelframe-xcompact-")
+    preds = read_source(spark, odd, "predictions")
+    static = read_sources(spark, odd, nan_as_null=True)
+    want = extract_frame(spark, odd)
+    for i in range(5):
+        preds.where(F.abs(F.hash("id")) % 5 == i).coalesce(1).write.parquet(f"{root}/feed/b={i:03d}")
+        if i in (1, 4):  # stopped after two files; the first snapshot comes after the third
+            latest.run_extract(_stream(spark, f"{root}/feed"), static, f"{root}/log", f"{root}/ckpt", f"{root}/static",
+                               buckets=i, compact_every=3)
+    paths, _ = changelog.log_files(spark, f"{root}/log")
+    assert len(paths) == 3 and all(len(spark.read.parquet(p).columns) == 4 for p in paths)
+    before = latest.current_extract(spark, f"{root}/log")
+    snapshot = latest.compact_extract(spark, f"{root}/log")
+    assert latest.compact_extract(spark, f"{root}/log") == snapshot
+    for got in (before, spark.read.parquet(snapshot), latest.current_extract(spark, f"{root}/log")):
+        assert got.schema.names == want.schema.names and got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_monthly_resumes_and_updates_months_with_late_rows(spark):
     root = tempfile.mkdtemp(prefix="parcelframe-monthly-resume-")
     parcels = spark.createDataFrame([(1, 1, 9101), (2, 2, 9103), (3, 3, 9105)],
