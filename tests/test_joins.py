@@ -41,3 +41,16 @@ def test_suffixed_left_join(spark):
     got = {r["id"]: (r["c_x"], r["c_y"]) for r in out.collect()}
     assert got == {1: (100, 200), 2: (None, None), 3: (None, None)}
     assert out.where(F.col("id") == 1).count() == 1
+
+
+def test_extract_never_sorts_the_wide_parcels(spark, sf001):
+    from parcelframe.plans.extract import build_extract
+    from parcelframe.sources.tables import read_sources
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for sales that are too many to broadcast
+    try:
+        plan = build_extract(read_sources(spark, sf001, nan_as_null=True))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin [parcelid" in plan and "SortMergeJoin [parcelid" not in plan
